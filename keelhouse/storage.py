@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-WAREHOUSE_CONF = "keelhouse.warehouse.dir"
+WAREHOUSE_CONF = "spark.keelhouse.warehouse.dir"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -48,7 +48,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for this library's working tables.
 
-    Uses `keelhouse.warehouse.dir` when set, else a sub-folder of the
+    Uses `spark.keelhouse.warehouse.dir` when set, else a sub-folder of the
     cluster's `spark.checkpoint.dir`.  One of the two must be configured:
     a machine-local temporary folder is not safe on a cluster.
     """

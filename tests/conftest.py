@@ -35,7 +35,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("keelhouse.warehouse.dir", scratch + "/warehouse")
+        .config("spark.keelhouse.warehouse.dir", scratch + "/warehouse")
     )
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)

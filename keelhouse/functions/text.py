@@ -39,3 +39,12 @@ def text_differs(incoming: Column, stored_text: Column) -> Column:
     Never NULL itself, so it can be OR-ed across columns.
     """
     return F.coalesce(incoming, F.lit("")) != F.coalesce(stored_text, F.lit(""))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (no time zone), exact to the microsecond.
+
+    Goes through ISO text so that the Python process's local time zone
+    never shifts the value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelhouse.functions.text import ntz_literal
+
 from keelhouse.storage import VersionedTable, new_workspace
 
 
@@ -24,4 +26,4 @@ def store_and_read(spark: SparkSession, df: DataFrame, folder: str, name: str) -
 
 def up_to(df: DataFrame, cutoff: dt.datetime, column: str = "_ingestion_timestamp") -> DataFrame:
     """Rows stored at or before `cutoff` (the table as it was then)."""
-    return df.where(F.col(column) <= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col(column) <= ntz_literal(cutoff))

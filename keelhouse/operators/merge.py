@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelhouse.functions.text import ntz_literal
+
 # Largest key set broadcast to executors for a semi join (checked by count).
 BROADCAST_KEY_LIMIT = 2_000_000
 
@@ -37,7 +39,7 @@ def high_water_filter(
     """
     if mark is None:
         return rows
-    return rows.where(F.col(stamp) > F.lit(mark).cast("timestamp_ntz"))
+    return rows.where(F.col(stamp) > ntz_literal(mark))
 
 
 def semi_join_keys(
@@ -60,4 +62,4 @@ def semi_join_keys(
 
 
 def stamp_after(col: str, mark: dt.datetime | None) -> Column:
-    return F.lit(True) if mark is None else F.col(col) > F.lit(mark).cast("timestamp_ntz")
+    return F.lit(True) if mark is None else F.col(col) > ntz_literal(mark)

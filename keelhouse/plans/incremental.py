@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelhouse.functions.text import ntz_literal
+
 from keelhouse.functions.ordering import INGESTED_AT
 from keelhouse.operators.merge import high_water_filter, high_water_mark, merge_upsert, semi_join_keys
 from keelhouse.plans import retail
@@ -44,7 +46,7 @@ def changed_fact_rows(
     """
     if mark is None:
         return stamped_fact_source(raw_items, raw_orders)
-    after = F.col(INGESTED_AT) > F.lit(mark).cast("timestamp_ntz")
+    after = F.col(INGESTED_AT) > ntz_literal(mark)
     key = retail.ORDER_ITEM_KEY
     changed_orders = raw_orders.where(after).select("order_id").where(F.col("order_id").isNotNull()).distinct()
     items_of_changed_orders = semi_join_keys(raw_items, changed_orders, "order_id").select(key)

@@ -92,6 +92,12 @@ class AppendTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_appended(self) -> DataFrame:
+        """Only the rows appended to this table's append folder."""
+        if not path_exists(self.spark, self.append_path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.append_path)
+
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.append_path)
 

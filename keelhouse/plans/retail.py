@@ -45,47 +45,84 @@ FACT_COLUMNS = [
 
 # --- staging: clean text, keep every version -------------------------------
 
+# How staging cleans each column of its RAW table, in output order:
+# "keep" passes the value through, "trim" strips outer U+0020 spaces,
+# "lower_trim" trims then lower-cases.  Lineage columns follow unchanged.
+STAGING = {
+    "stg_customers": (
+        "raw_customers",
+        [
+            ("customer_id", "keep"),
+            ("first_name", "trim"),
+            ("last_name", "trim"),
+            ("email", "lower_trim"),
+            ("country", "trim"),
+            ("created_at", "keep"),
+        ],
+    ),
+    "stg_products": (
+        "raw_products",
+        [("product_id", "keep"), ("product_name", "trim"), ("category", "trim"), ("price", "keep")],
+    ),
+    "stg_orders": (
+        "raw_orders",
+        [("order_id", "keep"), ("customer_id", "keep"), ("order_date", "keep"), ("status", "lower_trim")],
+    ),
+    "stg_order_items": (
+        "raw_order_items",
+        [
+            ("order_item_id", "keep"),
+            ("order_id", "keep"),
+            ("product_id", "keep"),
+            ("quantity", "keep"),
+            ("unit_price", "keep"),
+        ],
+    ),
+}
+
+# Current-version model, the staging model it reads and its business key.
+INTERMEDIATE = {
+    "int_customers_deduped": ("stg_customers", "customer_id"),
+    "int_products_deduped": ("stg_products", "product_id"),
+    "int_orders_deduped": ("stg_orders", "order_id"),
+    "int_order_items_deduped": ("stg_order_items", "order_item_id"),
+}
+
+
+def _clean(name: str, how: str):
+    if how == "keep":
+        return F.col(name)
+    if how == "trim":
+        return trim_spaces(name).alias(name)
+    if how == "lower_trim":
+        return F.lower(trim_spaces(name)).alias(name)
+    raise ValueError(how)
+
+
+def staging(model: str, raw: DataFrame) -> DataFrame:
+    """The staging model `model` over its RAW table."""
+    _, columns = STAGING[model]
+    return raw.select(*[_clean(c, how) for c, how in columns], *LINEAGE)
+
 
 def stg_customers(raw_customers: DataFrame) -> DataFrame:
     """Trim names and country; trim and lower-case email."""
-    return raw_customers.select(
-        "customer_id",
-        trim_spaces("first_name").alias("first_name"),
-        trim_spaces("last_name").alias("last_name"),
-        F.lower(trim_spaces("email")).alias("email"),
-        trim_spaces("country").alias("country"),
-        "created_at",
-        *LINEAGE,
-    )
+    return staging("stg_customers", raw_customers)
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
     """Trim product name and category; case stays."""
-    return raw_products.select(
-        "product_id",
-        trim_spaces("product_name").alias("product_name"),
-        trim_spaces("category").alias("category"),
-        "price",
-        *LINEAGE,
-    )
+    return staging("stg_products", raw_products)
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Trim and lower-case the status; misspellings stay as they are."""
-    return raw_orders.select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        F.lower(trim_spaces("status")).alias("status"),
-        *LINEAGE,
-    )
+    return staging("stg_orders", raw_orders)
 
 
 def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
     """Order items need no cleaning; the layer passes all columns through."""
-    return raw_order_items.select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", *LINEAGE
-    )
+    return staging("stg_order_items", raw_order_items)
 
 
 # --- intermediate: newest cleaned version per key --------------------------

@@ -46,20 +46,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for this library's working tables.
+    """Shared folder for this library's working tables and checkpoints.
 
     Uses `spark.keelhouse.warehouse.dir` when set, else a sub-folder of the
-    cluster's `spark.checkpoint.dir`.  One of the two must be configured:
-    a machine-local temporary folder is not safe on a cluster.
+    cluster's checkpoint folder (`spark.checkpoint.dir`).  Only a session
+    running in local mode with neither setting gets a fresh temporary
+    folder (also used for checkpoints); on a cluster a machine-local
+    folder is not safe, so one of the settings is required.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
-    if root:
-        return root.rstrip("/")
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
-        raise RuntimeError(
-            f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder for working tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.keelhouse.warehouse.dir) to a shared folder"
+            )
+        import tempfile
+
+        ckpt = tempfile.mkdtemp(prefix="keelhouse-")
+        spark.sparkContext.setCheckpointDir(f"{ckpt}/checkpoints")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(ckpt)
+    if root:
+        return root.rstrip("/")
     return ckpt.rstrip("/") + "/keelhouse"
 
 

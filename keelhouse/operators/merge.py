@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from keelhouse.functions.text import ntz_literal
 
-# Largest key set broadcast to executors for a semi join (checked by count).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Target rows whose key is not in `delta`, plus every delta row.
 
@@ -48,16 +44,15 @@ def semi_join_keys(
     """Rows of `rows` whose `key` is in `keys` (one column named `key`).
 
     With `null_matches`, a NULL in `keys` selects the NULL-key rows (the
-    NULL key treated as one group).  The key set is broadcast when its
-    counted size is at most `BROADCAST_KEY_LIMIT`; beyond that both sides
-    shuffle on the key.
+    NULL key treated as one group).  No broadcast is forced: adaptive
+    execution measures the key side once it is computed and broadcasts it
+    only when it is below `spark.sql.adaptive.autoBroadcastJoinThreshold`,
+    otherwise the join stays a shuffled one.
     """
     keys = keys.select(F.col(key).alias("_semi_key"))
     cond = (
         rows[key].eqNullSafe(F.col("_semi_key")) if null_matches else rows[key] == F.col("_semi_key")
     )
-    if keys.count() <= BROADCAST_KEY_LIMIT:
-        return rows.join(F.broadcast(keys), cond, "left_semi")
     return rows.join(keys, cond, "left_semi")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelhouse.functions.text import ntz_literal
@@ -70,28 +70,40 @@ class MergeStats:
 
 
 class IncrementalFact:
-    """The stored incremental fact: built in full once, merged afterwards."""
+    """The stored incremental fact: built in full once, merged afterwards.
+
+    Row counts and the high-water mark are observed while each version is
+    written, so a run costs one write job and no extra scans.
+    """
 
     def __init__(self, table: VersionedTable) -> None:
         self.table = table
+        self._mark: dt.datetime | None = None
+        self._rows: int | None = None
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _load_state(self) -> None:
+        if self._rows is None and self.table.exists():
+            row = self.table.read().agg(F.count(F.lit(1)).alias("n"), F.max(INGESTED_AT).alias("m")).first()
+            self._rows, self._mark = int(row["n"]), row["m"]
+
     def is_empty(self) -> bool:
-        return (not self.table.exists()) or self.table.read().isEmpty()
+        self._load_state()
+        return not self._rows
 
     def mark(self) -> dt.datetime | None:
-        if not self.table.exists():
-            return None
-        return high_water_mark(self.table.read())
+        self._load_state()
+        return self._mark
 
     def full_refresh(self, raw_items: DataFrame, raw_orders: DataFrame) -> MergeStats:
         """Discard the target and store every stamped fact row."""
         rows = stamped_fact_source(raw_items, raw_orders).select(*FACT_SALES_STAMPED.fieldNames())
-        self.table.replace(rows)
-        n = self.table.read().count()
-        return MergeStats(n, n, 0, n)
+        obs = Observation()
+        self.table.replace(rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(INGESTED_AT).alias("m")))
+        self._rows, self._mark = int(obs.get["n"]), obs.get["m"]
+        return MergeStats(self._rows, self._rows, 0, self._rows)
 
     def run(self, raw_items: DataFrame, raw_orders: DataFrame) -> MergeStats:
         """One scheduled run: full build when the target is missing or empty,
@@ -99,23 +111,21 @@ class IncrementalFact:
         if self.is_empty():
             return self.full_refresh(raw_items, raw_orders)
         mark = self.mark()
-        target = self.table.read()
-        delta = (
-            changed_fact_rows(raw_items, raw_orders, mark)
-            .select(*FACT_SALES_STAMPED.fieldNames())
-            .checkpoint()
-        )
         key = retail.ORDER_ITEM_KEY
-        counts = (
-            delta.join(
-                target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(1)),
-                key,
-                "left",
-            )
-            .agg(F.count(F.lit(1)).alias("merged"), F.count("_hit").alias("updated"))
-            .first()
+        target = self.table.read()
+        delta = changed_fact_rows(raw_items, raw_orders, mark).select(*FACT_SALES_STAMPED.fieldNames())
+        hits = target.select(key).where(F.col(key).isNotNull()).withColumn("_hit", F.lit(True))
+        obs = Observation()
+        flagged = delta.join(hits, key, "left").observe(
+            obs,
+            F.count(F.lit(1)).alias("merged"),
+            F.count("_hit").alias("updated"),
+            F.max(INGESTED_AT).alias("m"),
         )
-        self.table.replace(merge_upsert(target, delta, key))
-        total = self.table.read().count()
-        merged, updated = int(counts["merged"]), int(counts["updated"])
-        return MergeStats(merged, merged - updated, updated, total)
+        self.table.replace(merge_upsert(target, flagged.drop("_hit"), key))
+        merged, updated = int(obs.get["merged"]), int(obs.get["updated"])
+        inserted = merged - updated
+        self._rows = (self._rows or 0) + inserted
+        if obs.get["m"] is not None and (self._mark is None or obs.get["m"] > self._mark):
+            self._mark = obs.get["m"]
+        return MergeStats(merged, inserted, updated, self._rows)

@@ -24,6 +24,7 @@ One run works like this:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -137,19 +138,23 @@ class ParsedLanding:
             out = out.unionByName(p)
         return out
 
-    def plan(self, log: DataFrame) -> list[FilePlan]:
-        """Per-file facts in load order: directory, then feed load order."""
+    def plan(self, log: DataFrame, arrival_order: bool = False) -> list[FilePlan]:
+        """Per-file facts in load order: directory, then feed load order
+        (or, with `arrival_order`, modification time, then path)."""
         done = (
             log.where(F.col("status") == SUCCESS)
             .select("file_hash", "target_table", F.lit(True).alias("already_loaded"))
             .distinct()
         )
         meta = (
-            self.files.select("path", "file_name", "target_table", "file_hash", "load_order", "directory")
+            self.files.select(
+                "path", "file_name", "target_table", "file_hash", "load_order", "directory", "modified_at"
+            )
             .join(done, ["file_hash", "target_table"], "left")
             .join(self.errors().select("path", "error_message"), "path", "left")
-            .orderBy("directory", "load_order", "path")
         )
+        order = ["modified_at", "path"] if arrival_order else ["directory", "load_order", "path"]
+        meta = meta.orderBy(*order)
         return [
             FilePlan(
                 r.path, r.file_name, r.target_table, r.file_hash, int(r.load_order),
@@ -248,11 +253,18 @@ def run_ingest(
     run_id: str,
     clock: dt.datetime,
     stop_on_failure: bool = True,
+    arrival_order: bool = False,
+    on_file: Callable[[FilePlan], None] | None = None,
 ) -> RunResult:
-    """Load every registered landing file not loaded before (see module doc)."""
+    """Load every registered landing file not loaded before (see module doc).
+
+    `stop_on_failure=False` keeps loading after a failed file;
+    `arrival_order` processes files by modification time instead of load
+    order; `on_file` is called after each file is settled.
+    """
     parsed = ParsedLanding(landing_files, registry)
     try:
-        plans = parsed.plan(store.log.read())
+        plans = parsed.plan(store.log.read(), arrival_order)
         decide(plans, stop_on_failure)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
@@ -268,6 +280,8 @@ def run_ingest(
                 p.rows_loaded = loaders[spec.file_name].load(p.path, p.loaded_at)
             if p.status in (SUCCESS, FAILED):
                 store.log.append(log_rows(spark, [p], run_id))
+            if on_file is not None:
+                on_file(p)
         return RunResult(run_id, plans)
     finally:
         parsed.release()

@@ -150,3 +150,28 @@ def simulate(tables_dir: str, stop_on_failure: bool = True):
         result[f["path"]] = ("SUCCESS", len(out))
         success.add((h, table))
     return result, appended
+
+
+def registered(tables_dir: str):
+    """Registered landing files with their registry rows."""
+    registry = {r["file_name"]: r for r in read_rows(f"{tables_dir}/feed_registry.parquet")}
+    out = []
+    for f in read_rows(f"{tables_dir}/landing_files.parquet"):
+        name = f["path"].rsplit("/", 1)[-1]
+        if name in registry:
+            out.append((f, registry[name]))
+    return out
+
+
+def typed_file(content: bytes, file_name: str):
+    """(records, typed rows) of a file, or (records, None) when it fails."""
+    records = parse(content)
+    try:
+        typed = []
+        for r in records:
+            if len(r) != len(TYPES[file_name]):
+                raise CastError("count")
+            typed.append([cast(t, k) for t, k in zip(r, TYPES[file_name])])
+        return records, typed
+    except CastError:
+        return records, None

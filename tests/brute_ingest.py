@@ -92,13 +92,16 @@ def latest_versions(rows, key, cols):
     return best
 
 
-def simulate(tables_dir: str, stop_on_failure: bool = True):
+def simulate(tables_dir: str, stop_on_failure: bool = True, arrival_order: bool = False):
     """Expected (path -> (status, rows_loaded)) and appended rows per table."""
     registry = {r["file_name"]: r for r in read_rows(f"{tables_dir}/feed_registry.parquet")}
     log = read_rows(f"{tables_dir}/ingestion_file_log.parquet")
     success = {(r["file_hash"], r["target_table"]) for r in log if r["status"] == "SUCCESS"}
     files = [f for f in read_rows(f"{tables_dir}/landing_files.parquet") if f["path"].rsplit("/", 1)[-1] in registry]
-    files.sort(key=lambda f: (f["path"].rsplit("/", 1)[0], registry[f["path"].rsplit("/", 1)[-1]]["load_order"], f["path"]))
+    if arrival_order:
+        files.sort(key=lambda f: (f["modified_at"], f["path"]))
+    else:
+        files.sort(key=lambda f: (f["path"].rsplit("/", 1)[0], registry[f["path"].rsplit("/", 1)[-1]]["load_order"], f["path"]))
     state = {}
     result = {}
     appended = {}

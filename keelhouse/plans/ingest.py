@@ -10,7 +10,8 @@ One run works like this:
    order): SKIPPED when its content already loaded successfully into the
    same table (this run included), FAILED on a field-count mismatch or a
    failed cast, after which every later file is NOT_RUN; else loaded.
-3. Load files one after another.  For each table the latest stored
+3. Load each table's files one after another (tables concurrently, as
+   they are independent).  For each table the latest stored
    version of every key the run's files mention is computed once (a semi
    join and a window over RAW), then kept current as files append, so a
    later file is compared with rows appended by earlier ones without
@@ -24,7 +25,9 @@ One run works like this:
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -87,6 +90,7 @@ class FilePlan:
     load_order: int
     already_loaded: bool
     error: str | None
+    records: int = 0
     status: str | None = None
     rows_loaded: int | None = None
     loaded_at: dt.datetime | None = None
@@ -131,8 +135,9 @@ class ParsedLanding:
                 StorageLevel.MEMORY_AND_DISK
             )
 
-    def errors(self) -> DataFrame:
-        parts = [landing.first_error(self.records[s.file_name], s.field_schema) for s in self.specs]
+    def summary(self) -> DataFrame:
+        """Per path: record count and first parse error (one pass over all feeds)."""
+        parts = [landing.file_summary(self.records[s.file_name], s.field_schema) for s in self.specs]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -151,14 +156,14 @@ class ParsedLanding:
                 "path", "file_name", "target_table", "file_hash", "load_order", "directory", "modified_at"
             )
             .join(done, ["file_hash", "target_table"], "left")
-            .join(self.errors().select("path", "error_message"), "path", "left")
+            .join(self.summary(), "path", "left")
         )
         order = ["modified_at", "path"] if arrival_order else ["directory", "load_order", "path"]
         meta = meta.orderBy(*order)
         return [
             FilePlan(
                 r.path, r.file_name, r.target_table, r.file_hash, int(r.load_order),
-                bool(r.already_loaded), r.error_message,
+                bool(r.already_loaded), r.error_message, int(r.records or 0),
             )
             for r in meta.collect()
         ]
@@ -268,20 +273,36 @@ def run_ingest(
         decide(plans, stop_on_failure)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
-        loaders: dict[str, FeedLoader] = {}
-        for p in plans:
-            if p.status == SUCCESS:
-                spec = next(s for s in parsed.specs if s.file_name == p.file_name)
-                if spec.file_name not in loaders:
-                    paths = [q.path for q in plans if q.status == SUCCESS and q.file_name == spec.file_name]
-                    loaders[spec.file_name] = FeedLoader(
-                        spec, store.tables[spec.table], parsed.records[spec.file_name], paths, run_id
-                    )
-                p.rows_loaded = loaders[spec.file_name].load(p.path, p.loaded_at)
-            if p.status in (SUCCESS, FAILED):
-                store.log.append(log_rows(spark, [p], run_id))
-            if on_file is not None:
-                on_file(p)
+        log_lock = threading.Lock()
+
+        def settle(p: FilePlan) -> None:
+            # The log is one folder; its appends are serialised.
+            with log_lock:
+                if p.status in (SUCCESS, FAILED):
+                    store.log.append(log_rows(spark, [p], run_id))
+                if on_file is not None:
+                    on_file(p)
+
+        def load_feed(spec: FeedSpec, feed_plans: list[FilePlan]) -> None:
+            paths = [q.path for q in feed_plans if q.status == SUCCESS]
+            loader = None
+            for p in feed_plans:
+                if p.status == SUCCESS:
+                    if loader is None:
+                        loader = FeedLoader(
+                            spec, store.tables[spec.table], parsed.records[spec.file_name], paths, run_id
+                        )
+                    p.rows_loaded = loader.load(p.path, p.loaded_at)
+                settle(p)
+
+        # Files of one table load in order, each seeing the appends of the
+        # ones before; different tables are independent, so they load
+        # concurrently as separate Spark jobs.
+        by_feed = {s.file_name: [p for p in plans if p.file_name == s.file_name] for s in parsed.specs}
+        with ThreadPoolExecutor(max_workers=max(1, len(by_feed))) as pool:
+            futures = [pool.submit(load_feed, spec, by_feed[spec.file_name]) for spec in parsed.specs]
+            for f in futures:
+                f.result()
         return RunResult(run_id, plans)
     finally:
         parsed.release()
@@ -299,8 +320,9 @@ def bulk_load(
 
     A file with a field-count mismatch or failed cast loads nothing and is
     FAILED; the others are appended whole (repeats and NULL keys included)
-    with one load time per file.  One write per table covers all its files.
-    Returns path, target_table, status (LOADED or FAILED), rows_loaded.
+    with one load time per file.  One write per table covers all its
+    files, and the tables are written concurrently.  Returns path,
+    target_table, status (LOADED or FAILED), rows_loaded.
     """
     parsed = ParsedLanding(landing_files, registry)
     try:
@@ -310,27 +332,26 @@ def bulk_load(
             [(p.path, stamps[p.path].isoformat(sep=" ")) for p in plans if p.error is None],
             "path string, _stamp string",
         )
-        counts: dict[str, int] = {}
-        for spec in parsed.specs:
+
+        def write_feed(spec: FeedSpec) -> None:
             clean = [p.path for p in plans if p.file_name == spec.file_name and p.error is None]
             if not clean:
-                continue
+                return
             recs = parsed.records[spec.file_name].where(F.col("path").isin(clean))
+            # One stamp row per file: a small, bounded table.
             rows = recs.join(F.broadcast(stamp_rows), "path").select(
                 *spec.columns,
                 landing.file_name_of(F.col("path")).alias("_source_file"),
                 F.col("_stamp").cast("timestamp_ntz").alias("_ingestion_timestamp"),
                 F.lit(run_id).alias("_pipeline_run_id"),
-                "path",
-            )
-            obs = Observation()
-            per_file = rows.groupBy("path").count()
-            rows.drop("path").observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
-                store.tables[spec.table].append_path
             )
-            counts.update({r["path"]: int(r["count"]) for r in per_file.collect()})
+            rows.write.mode("append").parquet(store.tables[spec.table].append_path)
+
+        with ThreadPoolExecutor(max_workers=max(1, len(parsed.specs))) as pool:
+            for f in [pool.submit(write_feed, spec) for spec in parsed.specs]:
+                f.result()
         out = [
-            (p.path, p.target_table, FAILED if p.error else LOADED, 0 if p.error else counts.get(p.path, 0))
+            (p.path, p.target_table, FAILED if p.error else LOADED, 0 if p.error else p.records)
             for p in plans
         ]
         return spark.createDataFrame(out, "path string, target_table string, status string, rows_loaded bigint")

@@ -128,8 +128,9 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     return records.select("*", *typed, ok.alias("record_ok"))
 
 
-def first_error(typed: DataFrame, schema: StructType) -> DataFrame:
-    """Per path: whether every record converts, and the first problem as text."""
+def file_summary(typed: DataFrame, schema: StructType) -> DataFrame:
+    """Per path: number of data records and the first problem as text
+    (NULL when every record converts)."""
     n = len(schema.fields)
     problem = F.when(
         F.col("malformed"), F.lit("unterminated quoted field")
@@ -137,8 +138,8 @@ def first_error(typed: DataFrame, schema: StructType) -> DataFrame:
         F.size("fields") != n,
         F.format_string("row %d: expected %d fields, found %d", F.col("row_number"), F.lit(n), F.size("fields")),
     ).otherwise(F.format_string("row %d: value does not convert to the column type", F.col("row_number")))
-    bad = typed.where(~F.col("record_ok"))
-    return bad.groupBy("path").agg(
-        F.min_by(problem, F.col("row_number")).alias("error_message"),
-        F.count(F.lit(1)).alias("bad_records"),
+    first_bad = F.min(F.when(~F.col("record_ok"), F.struct(F.col("row_number").alias("r"), problem.alias("p"))))
+    return typed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("records"),
+        first_bad.getField("p").alias("error_message"),
     )

@@ -25,3 +25,21 @@ def build_session(master: str | None = None, app_name: str = "keelhouse", **extr
     for k, v in {**SESSION_SETTINGS, **extra}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Partitioning settings sized for an input of `input_bytes` on `total_cores`.
+
+    Shuffles start with enough partitions that each holds about
+    `partition_bytes` (at least three waves of tasks), and adaptive
+    execution coalesces them down when a stage turns out smaller; scans
+    split files into pieces of the same size.
+    """
+    partitions = max(total_cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }

@@ -179,3 +179,17 @@ def late_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.where(F.col("item_first_loaded") < F.col("order_first_loaded")).select(
         "order_item_id", "order_id", "item_first_loaded", "order_first_loaded", delay.alias("delay_seconds")
     )
+
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales fact rolled up per order date and status: items, quantity and amount.
+
+    The first reporting table the marts feed; partial aggregates are
+    combined map-side, so one busy day or status costs one row per task.
+    """
+    fact = models.fact_sales(spark, tables_dir)
+    return fact.groupBy(F.col("order_date"), F.col("status")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("sales_amount").cast("decimal(38,2)").alias("sales_amount"),
+    )

@@ -86,6 +86,15 @@ def raise_on_failure(violations: DataFrame, name: str) -> None:
         raise AssertionError(f"data-quality check failed: {name}")
 
 
+def raise_on_failed_checks(report: DataFrame) -> None:
+    """Raise `AssertionError` naming every check of a suite report
+    (model, column_name, check, failures) with failures above 0."""
+    failed = report.where(F.col("failures") > 0).collect()
+    if failed:
+        names = ", ".join(f"{r.model}.{r.column_name or '-'}:{r.check}={r.failures}" for r in failed)
+        raise AssertionError(f"{len(failed)} warehouse checks failed: {names}")
+
+
 # --- declared suites ---------------------------------------------------------
 
 

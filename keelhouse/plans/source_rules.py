@@ -93,3 +93,12 @@ def first_failing_rule(report: DataFrame) -> SourceRule | None:
     if row is None:
         return None
     return SourceRule(row.position, row.feed, row.column_name, row.rule)
+
+
+def raise_first_failure(report: DataFrame) -> None:
+    """Raise `AssertionError` for the first failing source rule, if any."""
+    rule = first_failing_rule(report)
+    if rule is not None:
+        raise AssertionError(
+            f"source rule {rule.position} failed: {rule.feed}.{rule.column} {rule.rule}"
+        )

@@ -19,6 +19,7 @@ JOBS = {
     "pending_retry_files": reports.pending_retry_files,
     "orphan_order_items": reports.orphan_order_items,
     "late_order_items": reports.late_order_items,
+    "daily_sales": reports.daily_sales,
     "dq_source_not_null": checks.dq_source_not_null,
     "dq_source_positive": checks.dq_source_positive,
     "dq_source_accepted_values": checks.dq_source_accepted_values,
@@ -57,3 +58,14 @@ def test_as_of_after_newest_load_equals_current(spark, sf001):
 
     later = reports.as_of_snapshot(spark, sf001, dt.datetime(2100, 1, 1))
     assert rows_of(later) == rows_of(models.int_orders_deduped(spark, sf001))
+
+
+def test_raise_helpers(spark, sf001):
+    from keelhouse.jobs import landing, warehouse
+    from keelhouse.operators.quality import raise_on_failed_checks
+    from keelhouse.plans.source_rules import raise_first_failure
+
+    with pytest.raises(AssertionError, match="source rule"):
+        raise_first_failure(landing.validate_sources(spark, sf001))
+    with pytest.raises(AssertionError, match="warehouse checks failed"):
+        raise_on_failed_checks(warehouse.validate_warehouse(spark, sf001))

@@ -26,7 +26,7 @@ from keelhouse.functions.ordering import INGESTED_AT
 from keelhouse.operators.merge import high_water_filter, high_water_mark, merge_upsert, semi_join_keys
 from keelhouse.plans import retail
 from keelhouse.sources.schemas import FACT_SALES_STAMPED
-from keelhouse.storage import VersionedTable
+from keelhouse.storage import BucketedTable, VersionedTable
 
 
 def stamped_fact_source(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
@@ -61,6 +61,17 @@ def changed_fact_rows(
     return high_water_filter(source, mark)
 
 
+# Hash buckets of the stored incremental fact: a merge rewrites only the
+# buckets its delta touches.  Raise for larger facts (each bucket should
+# stay a few hundred MB).
+FACT_BUCKETS = 16
+
+
+def incremental_table(spark, path: str, buckets: int = FACT_BUCKETS) -> BucketedTable:
+    """Storage of an incremental fact at `path`, bucketed by order item."""
+    return BucketedTable(spark, path, retail.ORDER_ITEM_KEY, buckets, FACT_SALES_STAMPED)
+
+
 @dataclass
 class MergeStats:
     merged_rows: int
@@ -76,7 +87,7 @@ class IncrementalFact:
     written, so a run costs one write job and no extra scans.
     """
 
-    def __init__(self, table: VersionedTable) -> None:
+    def __init__(self, table: VersionedTable | BucketedTable) -> None:
         self.table = table
         self._mark: dt.datetime | None = None
         self._rows: int | None = None
@@ -112,17 +123,29 @@ class IncrementalFact:
             return self.full_refresh(raw_items, raw_orders)
         mark = self.mark()
         key = retail.ORDER_ITEM_KEY
-        target = self.table.read()
         delta = changed_fact_rows(raw_items, raw_orders, mark).select(*FACT_SALES_STAMPED.fieldNames())
-        hits = target.select(key).where(F.col(key).isNotNull()).withColumn("_hit", F.lit(True))
         obs = Observation()
-        flagged = delta.join(hits, key, "left").observe(
-            obs,
-            F.count(F.lit(1)).alias("merged"),
-            F.count("_hit").alias("updated"),
-            F.max(INGESTED_AT).alias("m"),
-        )
-        self.table.replace(merge_upsert(target, flagged.drop("_hit"), key))
+
+        def flagged_delta(target: DataFrame) -> DataFrame:
+            hits = target.select(key).where(F.col(key).isNotNull()).withColumn("_hit", F.lit(True))
+            return delta.join(hits, key, "left").observe(
+                obs,
+                F.count(F.lit(1)).alias("merged"),
+                F.count("_hit").alias("updated"),
+                F.max(INGESTED_AT).alias("m"),
+            )
+
+        if isinstance(self.table, BucketedTable):
+            # Only the buckets the delta touches are read and rewritten.
+            delta = delta.checkpoint()
+            wrote = self.table.upsert(
+                delta, lambda old, d: merge_upsert(old, flagged_delta(old).drop("_hit"), key)
+            )
+            if not wrote:
+                return MergeStats(0, 0, 0, self._rows or 0)
+        else:
+            target = self.table.read()
+            self.table.replace(merge_upsert(target, flagged_delta(target).drop("_hit"), key))
         merged, updated = int(obs.get["merged"]), int(obs.get["updated"])
         inserted = merged - updated
         self._rows = (self._rows or 0) + inserted

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keelhouse.functions.ordering import version_order
 from keelhouse.operators.quality import Check, run_checks
 from keelhouse.plans import retail
-from keelhouse.plans.incremental import IncrementalFact
+from keelhouse.plans.incremental import IncrementalFact, incremental_table
 from keelhouse.sources.schemas import LINEAGE_FIELDS
 from keelhouse.storage import AppendTable, VersionedTable
 
@@ -167,7 +167,7 @@ class MartStore:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
     def incremental(self) -> IncrementalFact:
-        return IncrementalFact(self.table("fact_sales_incremental"))
+        return IncrementalFact(incremental_table(self.spark, f"{self.folder}/fact_sales_incremental"))
 
 
 def mart_frames(current: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
@@ -334,7 +334,9 @@ def env_publish(
         builders = mart_frames(lambda n, q=qualify: spark.table(q(n)))
         for name, build in builders.items():
             register_table(spark, qualify(name), marts.table(name).replace(build()))
-        fact = marts.incremental()
+        # Catalog tables have one location, so the published incremental
+        # fact is kept as a single versioned folder.
+        fact = IncrementalFact(marts.table("fact_sales_incremental"))
         fact.run(spark.table("RAW.raw_order_items"), spark.table("RAW.raw_orders"))
         register_table(spark, qualify("fact_sales_incremental"), fact.table.current_path())
         rows += [(target, m.name, schemas[m.name]) for m in MODELS]

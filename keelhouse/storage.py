@@ -159,3 +159,96 @@ class VersionedTable:
         target = f"{self.path}/v={nxt:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return target
+
+
+class BucketedTable:
+    """Keyed Parquet table split into hash buckets, merged bucket by bucket.
+
+    Rows live under `v=<version>/_bucket=<b>/`.  A merge rewrites only the
+    buckets its delta touches, as a new version holding just those
+    buckets; readers take, for every bucket, its newest committed version.
+    A version counts only once its commit marker `_commits/v=<version>`
+    exists, created after the write finished, so a merge that fails
+    part-way is never visible and readers see whole merges only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, schema: StructType | None = None) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.schema = schema
+
+    def bucket_of(self, df: DataFrame):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _committed(self) -> list[int]:
+        return sorted(int(v[2:]) for v in list_dirs(self.spark, f"{self.path}/_commits") if v.startswith("v="))
+
+    def exists(self) -> bool:
+        return bool(self._committed())
+
+    def _bucket_paths(self, only: set[int] | None = None) -> dict[int, str]:
+        """Newest committed folder of every bucket (restricted to `only`)."""
+        latest: dict[int, str] = {}
+        for v in self._committed():
+            folder = f"{self.path}/v={v:08d}"
+            for b in list_dirs(self.spark, folder):
+                if b.startswith("_bucket="):
+                    n = int(b.split("=", 1)[1])
+                    if only is None or n in only:
+                        latest[n] = f"{folder}/{b}"
+        return latest
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.path} has no committed version")
+        return self._read_paths(sorted(self._bucket_paths().values()))
+
+    def _next_version(self) -> int:
+        written = [int(v[2:]) for v in list_dirs(self.spark, self.path) if v.startswith("v=")]
+        return max([0, *written, *self._committed()]) + 1
+
+    def _write_version(self, df: DataFrame) -> None:
+        from pyspark.sql import functions as F
+
+        v = self._next_version()
+        cols = df.columns
+        df.withColumn("_bucket", self.bucket_of(df)).repartition(F.col("_bucket")).select(
+            *cols, "_bucket"
+        ).write.partitionBy("_bucket").parquet(f"{self.path}/v={v:08d}")
+        fs, marker = _fs_path(self.spark, f"{self.path}/_commits/v={v:08d}")
+        fs.mkdirs(marker)
+
+    def replace(self, df: DataFrame) -> None:
+        """Write every bucket anew (a full rebuild) as one committed version."""
+        self._write_version(df)
+
+    def touched_rows(self, buckets: set[int]) -> DataFrame:
+        """Current rows of the given buckets only (other buckets are not read)."""
+        return self._read_paths(sorted(self._bucket_paths(buckets).values()))
+
+    def upsert(self, delta: DataFrame, merge) -> bool:
+        """Merge `delta` into the buckets it touches: `merge(old_rows, delta)`
+        returns the new rows of those buckets.
+
+        The touched bucket numbers (at most `buckets` integers) are the only
+        values brought to the driver.  Returns False when `delta` is empty
+        and nothing was written.
+        """
+        touched = {r[0] for r in delta.select(self.bucket_of(delta).alias("b")).distinct().collect()}
+        if not touched:
+            return False
+        old = self.touched_rows(touched)
+        self._write_version(merge(old, delta).select(*delta.columns))
+        return True

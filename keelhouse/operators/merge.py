@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.functions.text import ntz_literal
 
+# Most distinct keys broadcast for a semi join (about 8 bytes each plus
+# hash-table overhead, so well under the executors' broadcast budget).
+BROADCAST_KEY_LIMIT = 5_000_000
+
+
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Target rows whose key is not in `delta`, plus every delta row.
 
@@ -44,15 +50,20 @@ def semi_join_keys(
     """Rows of `rows` whose `key` is in `keys` (one column named `key`).
 
     With `null_matches`, a NULL in `keys` selects the NULL-key rows (the
-    NULL key treated as one group).  No broadcast is forced: adaptive
-    execution measures the key side once it is computed and broadcasts it
-    only when it is below `spark.sql.adaptive.autoBroadcastJoinThreshold`,
-    otherwise the join stays a shuffled one.
+    NULL key treated as one group).
+
+    `rows` is typically a whole history and `keys` the few keys a run
+    touches.  The distinct keys are materialised once and counted: up to
+    `BROADCAST_KEY_LIMIT` they are broadcast, so the history is filtered
+    where it is read and never shuffled; beyond that both sides shuffle on
+    the key.
     """
-    keys = keys.select(F.col(key).alias("_semi_key"))
+    keys = keys.select(F.col(key).alias("_semi_key")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     cond = (
         rows[key].eqNullSafe(F.col("_semi_key")) if null_matches else rows[key] == F.col("_semi_key")
     )
+    if keys.count() <= BROADCAST_KEY_LIMIT:
+        return rows.join(F.broadcast(keys), cond, "left_semi")
     return rows.join(keys, cond, "left_semi")
 
 

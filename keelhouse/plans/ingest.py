@@ -27,13 +27,13 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from keelhouse.concurrency import run_all
 from keelhouse.operators.changes import compare_with_latest, keys_of, new_or_changed
 from keelhouse.operators.latest import latest_per_key
 from keelhouse.operators.lineage import file_stamps, stamp
@@ -298,11 +298,12 @@ def run_ingest(
         # Files of one table load in order, each seeing the appends of the
         # ones before; different tables are independent, so they load
         # concurrently as separate Spark jobs.
-        by_feed = {s.file_name: [p for p in plans if p.file_name == s.file_name] for s in parsed.specs}
-        with ThreadPoolExecutor(max_workers=max(1, len(by_feed))) as pool:
-            futures = [pool.submit(load_feed, spec, by_feed[spec.file_name]) for spec in parsed.specs]
-            for f in futures:
-                f.result()
+        run_all(
+            {
+                spec.file_name: (lambda spec=spec: load_feed(spec, [p for p in plans if p.file_name == spec.file_name]))
+                for spec in parsed.specs
+            }
+        )
         return RunResult(run_id, plans)
     finally:
         parsed.release()
@@ -347,9 +348,7 @@ def bulk_load(
             )
             rows.write.mode("append").parquet(store.tables[spec.table].append_path)
 
-        with ThreadPoolExecutor(max_workers=max(1, len(parsed.specs))) as pool:
-            for f in [pool.submit(write_feed, spec) for spec in parsed.specs]:
-                f.result()
+        run_all({spec.file_name: (lambda spec=spec: write_feed(spec)) for spec in parsed.specs})
         out = [
             (p.path, p.target_table, FAILED if p.error else LOADED, 0 if p.error else p.records)
             for p in plans

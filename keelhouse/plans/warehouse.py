@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelhouse.concurrency import run_all
 from keelhouse.functions.ordering import version_order
 from keelhouse.operators.quality import Check, run_checks
 from keelhouse.plans import retail
@@ -198,19 +199,29 @@ def build_warehouse(spark: SparkSession, raw_tables: dict[str, AppendTable], mar
             cache[name] = df
         return cache[name]
 
-    counts = []
-    try:
-        for name, build in mart_frames(current).items():
-            table = marts.table(name)
-            table.replace(build())
-            counts.append((name, table.read().count()))
+    def store(name: str, build: Callable[[], DataFrame]) -> int:
+        table = marts.table(name)
+        table.replace(build())
+        return table.read().count()
+
+    def incremental() -> int:
         fact = marts.incremental()
         fact.run(raw_tables["raw_order_items"].read(), raw_tables["raw_orders"].read())
-        counts.append(("fact_sales_incremental", fact.read().count()))
+        return fact.read().count()
+
+    for name in ("int_orders_deduped", "int_order_items_deduped"):
+        current(name)
+    tasks: dict[str, Callable[[], int]] = {
+        name: (lambda name=name, build=build: store(name, build)) for name, build in mart_frames(current).items()
+    }
+    tasks["fact_sales_incremental"] = incremental
+    try:
+        # The marts are independent of each other, so they are written concurrently.
+        counts = run_all(tasks)
     finally:
         for df in cache.values():
             df.unpersist()
-    return spark.createDataFrame(counts, "model string, row_count bigint")
+    return spark.createDataFrame([(m, counts[m]) for m in MART_NAMES], "model string, row_count bigint")
 
 
 def check_models(models: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -136,11 +137,16 @@ class IncrementalFact:
             )
 
         if isinstance(self.table, BucketedTable):
-            # Only the buckets the delta touches are read and rewritten.
-            delta = delta.checkpoint()
-            wrote = self.table.upsert(
-                delta, lambda old, d: merge_upsert(old, flagged_delta(old).drop("_hit"), key)
-            )
+            # Only the buckets the delta touches are read and rewritten.  The
+            # delta is kept for its two uses (which buckets, then the merge);
+            # a lost block is recomputed from its unchanged inputs.
+            delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                wrote = self.table.upsert(
+                    delta, lambda old, d: merge_upsert(old, flagged_delta(old).drop("_hit"), key)
+                )
+            finally:
+                delta.unpersist()
             if not wrote:
                 return MergeStats(0, 0, 0, self._rows or 0)
         else:

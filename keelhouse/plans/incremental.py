@@ -158,3 +158,16 @@ class IncrementalFact:
         if obs.get["m"] is not None and (self._mark is None or obs.get["m"] > self._mark):
             self._mark = obs.get["m"]
         return MergeStats(merged, inserted, updated, self._rows)
+
+    def apply_delta(self, delta: DataFrame, first: bool = False) -> None:
+        """Store a precomputed delta: the whole target on a first run, else a
+        keyed upsert (NULL keys never match)."""
+        rows = delta.select(*FACT_SALES_STAMPED.fieldNames())
+        key = retail.ORDER_ITEM_KEY
+        if first or not self.table.exists():
+            self.table.replace(rows)
+        elif isinstance(self.table, BucketedTable):
+            self.table.upsert(rows, lambda old, d: merge_upsert(old, d, key))
+        else:
+            self.table.replace(merge_upsert(self.table.read(), rows, key))
+        self._rows = None

@@ -80,3 +80,33 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd):
     assert len(versions) == 2
     second = [b for b in list_dirs(spark, f"{bucketed.path}/{versions[1]}") if b.startswith("_bucket=")]
     assert len(second) == 1
+
+
+def test_replay_equals_run_by_run_merges(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from keelhouse.jobs.common import up_to
+    from keelhouse.plans.incremental import IncrementalFact, incremental_table
+    from keelhouse.sources.tables import read_raw
+    from keelhouse.storage import new_workspace
+
+    replayed = [tuple(r) for r in incremental.replay_runs(spark, sf001).collect()]
+    items = read_raw(spark, sf001, "raw_order_items")
+    orders = read_raw(spark, sf001, "raw_orders")
+    runs = (
+        items.select("_pipeline_run_id", "_ingestion_timestamp")
+        .unionByName(orders.select("_pipeline_run_id", "_ingestion_timestamp"))
+        .groupBy("_pipeline_run_id")
+        .agg(F.max("_ingestion_timestamp").alias("cut"))
+        .orderBy("cut", "_pipeline_run_id")
+        .collect()
+    )
+    fact = IncrementalFact(incremental_table(spark, new_workspace(spark, "t-seq") + "/f"))
+    expected = []
+    for r in runs:
+        s = fact.run(up_to(items, r["cut"]), up_to(orders, r["cut"]))
+        expected.append((r["_pipeline_run_id"], r["cut"], s.merged_rows, s.inserted_rows, s.updated_rows, s.target_rows))
+    assert replayed == expected
+    assert all(m == i + u for _, _, m, i, u, _ in replayed)
+    totals = [t for *_, t in replayed]
+    assert totals == sorted(totals)

@@ -1,9 +1,9 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Independent SQL statements of what some jobs return.
 
-Each `sql/<job>.sql` file is an independent statement of what the job of
-the same name returns, written for DuckDB over the stored tables
-registered as views under their table names.  Tests run both and compare
-the rows; the Spark job, not this SQL, is what runs in production.
+Each `sql/<job>.sql` file states, for DuckDB over the stored tables
+registered as views under their table names, the rows the job of the same
+name returns.  Tests run both and compare the rows; the Spark job, not
+this SQL, is what runs in production.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """The SQL text for job `name`, or None when it has none."""
     f = resources.files("keelhouse.jobs").joinpath("sql", f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_sql_statements() -> dict[str, str]:
     folder = resources.files("keelhouse.jobs").joinpath("sql")
     return {
         p.name[: -len(".sql")]: p.read_text()

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, rows_of
 from keelhouse.jobs import incremental
-from keelhouse.jobs.reference_sql import reference_sql
+from keelhouse.jobs.sql_statements import sql_statement
 
 JOBS = {
     "fact_sales_incremental": incremental.fact_sales_incremental,
@@ -23,7 +23,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_incremental_matches_sql(spark, request, which, name):
     tables_dir = request.getfixturevalue(which)
-    assert_same_rows(JOBS[name](spark, tables_dir), tables_dir, reference_sql(name))
+    assert_same_rows(JOBS[name](spark, tables_dir), tables_dir, sql_statement(name))
 
 
 def test_pruned_filter_equals_full_filter(spark, odd):

@@ -21,8 +21,10 @@ RAW_KEYS = {
 }
 # Point in time the order snapshot reconstructs.
 SNAPSHOT_TIME = dt.datetime(2025, 3, 31, 23, 59, 59)
-# Relative standard deviation asked of the distinct-key sketch.
-KEY_SKETCH_RSD = 0.005
+# Relative standard deviation asked of the distinct-key sketch: 0.007 keeps
+# 2% within about 3.5 standard errors while the sketch stays small enough
+# (32K registers) to compile and merge quickly.
+KEY_SKETCH_RSD = 0.007
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -174,10 +174,9 @@ def late_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     item_first = history.first_loaded(raw_items, "order_item_id", "item_first_loaded")
     order_first = history.first_loaded(raw_orders, "order_id", "order_first_loaded")
     joined = current.select("order_item_id", "order_id").join(item_first, "order_item_id").join(order_first, "order_id")
-    delay = F.floor(
-        (F.unix_micros(F.col("order_first_loaded").cast("timestamp")) - F.unix_micros(F.col("item_first_loaded").cast("timestamp")))
-        / 1_000_000
-    ).cast("bigint")
+    # Wall-clock difference, independent of the session time zone.
+    micros = F.expr("timestampdiff(MICROSECOND, item_first_loaded, order_first_loaded)")
+    delay = F.floor(micros / 1_000_000).cast("bigint")
     return joined.where(F.col("item_first_loaded") < F.col("order_first_loaded")).select(
         "order_item_id", "order_id", "item_first_loaded", "order_first_loaded", delay.alias("delay_seconds")
     )

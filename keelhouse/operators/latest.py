@@ -1,4 +1,4 @@
-"""Newest version per business key, and numbered version histories."""
+"""Newest version per business key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelhouse.functions.ordering import newest_first, oldest_first, version_order
+from keelhouse.functions.ordering import newest_first, version_order
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
@@ -31,10 +31,3 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str] | None = None)
         .drop("_version_rank")
     )
 
-
-def numbered_versions(
-    df: DataFrame, key: str, order: Sequence[str], number_col: str = "version_number"
-) -> DataFrame:
-    """Number every row of each non-NULL key 1, 2, ... oldest first."""
-    w = Window.partitionBy(key).orderBy(*oldest_first(order))
-    return df.where(F.col(key).isNotNull()).withColumn(number_col, F.row_number().over(w))

@@ -66,3 +66,12 @@ def test_late_arrival_ignores_session_time_zone(spark, odd):
         assert rows_of(reports.late_order_items(spark, odd)) == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cluster_settings_size_partitions():
+    from keelhouse.config import cluster_settings
+
+    s = cluster_settings(100 * (1 << 40), 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 819200
+    small = cluster_settings(1 << 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24

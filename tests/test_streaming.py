@@ -11,8 +11,8 @@ from conftest import rows_of
 from keelhouse.jobs import incremental, models, streams
 from keelhouse.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
 from keelhouse.sources.tables import read_raw, read_table
-from keelhouse.storage import VersionedTable, new_workspace
-from keelhouse.streaming.current_orders import run_current_orders
+from keelhouse.storage import new_workspace
+from keelhouse.streaming.current_orders import current_orders_table, run_current_orders
 from keelhouse.streaming.fact_stream import run_fact_stream
 
 
@@ -33,7 +33,7 @@ def test_current_orders_stream_equals_batch(spark, odd):
     raw = read_raw(spark, odd, "raw_orders")
     folder = _split(spark, raw, 5, 7)
     ws = new_workspace(spark, "t-stream")
-    table = VersionedTable(spark, f"{ws}/current_orders")
+    table = current_orders_table(spark, f"{ws}/current_orders", buckets=8)
     run_current_orders(spark, _stream(spark, folder, RAW_ORDERS), table, f"{ws}/ckpt")
     assert rows_of(table.read()) == rows_of(models.int_orders_deduped(spark, odd))
     # A restart over the same source finds nothing new and changes nothing.

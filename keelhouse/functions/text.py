@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StringType
+from pyspark.sql.types import DataType, DateType, StringType
 
 
 def trim_spaces(col: Column | str) -> Column:
@@ -28,8 +28,7 @@ def render_text(col: Column | str, data_type: DataType) -> Column:
         return c
     if isinstance(data_type, DateType):
         return F.date_format(c, "yyyy-MM-dd")
-    if isinstance(data_type, DecimalType):
-        return c.cast("string")
+    # Decimals render with their declared scale, integers as plain digits.
     return c.cast("string")
 
 

@@ -24,7 +24,8 @@ from keelhouse.plans.ingest import (
     bulk_load as bulk_load_files,
     run_ingest,
 )
-from keelhouse.sources.feeds import feed_specs, spec_for
+from keelhouse.jobs.landing import clean_file_records, feed_records
+from keelhouse.sources.feeds import FeedSpec, feed_specs, spec_for
 from keelhouse.sources.tables import read_raw, read_table
 
 # Wall-clock time of the scheduled run the load jobs reproduce.
@@ -107,12 +108,10 @@ def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CL
     )
 
 
-def _feed_records(spark: SparkSession, tables_dir: str, file_name: str):
-    from keelhouse.jobs.landing import clean_file_records, feed_records
-
-    specs = feed_specs(read_table(spark, tables_dir, "feed_registry"))
-    spec = spec_for(specs, file_name)
-    return spec, feed_records(spark, tables_dir, spec), clean_file_records
+def _feed(spark: SparkSession, tables_dir: str, file_name: str) -> tuple[FeedSpec, DataFrame]:
+    """The spec of one feed and the typed records of all its landing files."""
+    spec = spec_for(feed_specs(read_table(spark, tables_dir, "feed_registry")), file_name)
+    return spec, feed_records(spark, tables_dir, spec)
 
 
 def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +119,8 @@ def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every file is compared on its own with the history as stored.
     """
-    spec, records, clean = _feed_records(spark, tables_dir, "customers.csv")
-    records = clean(records)
+    spec, records = _feed(spark, tables_dir, "customers.csv")
+    records = clean_file_records(records)
     raw = read_raw(spark, tables_dir, spec.table)
     latest = latest_per_key(semi_join_keys(raw, keys_of(records, spec.key), spec.key), spec.key)
     compared = compare_with_latest(records, latest, spec.key, spec.field_schema)
@@ -132,7 +131,7 @@ def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each incoming product record with a stored version differs as text."""
-    spec, records, _ = _feed_records(spark, tables_dir, "products.csv")
+    spec, records = _feed(spark, tables_dir, "products.csv")
     usable = records.where(
         (F.size("fields") == len(spec.columns)) & F.col(spec.key).isNotNull() & ~F.col("malformed")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keelhouse.concurrency import run_all
 from keelhouse.functions.ordering import version_order
+from keelhouse.operators.latest import latest_per_key
 from keelhouse.operators.quality import Check, run_checks
 from keelhouse.plans import retail
 from keelhouse.plans.incremental import IncrementalFact, incremental_table
@@ -265,9 +266,7 @@ def gated_build(
     def from_raw(name: str) -> DataFrame:
         stg, _ = retail.INTERMEDIATE[name]
         raw_name = retail.STAGING[stg][0]
-        return retail.latest_per_key(
-            retail.staging(stg, raw_tables[raw_name].read()), retail.INTERMEDIATE[name][1]
-        )
+        return latest_per_key(retail.staging(stg, raw_tables[raw_name].read()), retail.INTERMEDIATE[name][1])
 
     def parent_frame(name: str) -> DataFrame:
         # Relationship checks read the parent as built, or as it would be

@@ -13,7 +13,9 @@ sketch.  The steps:
 3. In each list every class is compared with the list's leader, the class
    whose values are held most widely, so a group costs its size and not its
    square.  Then classes of one list that are still in different components
-   are compared with each other, so that no link is lost.
+   are compared with each other, so that no link is lost.  Shingles that no
+   other class of these lists has can be in no overlap, which rules out most
+   of those pairs before they are made.
 4. The union of two sketches estimates the similarity and drops hopeless
    pairs; the full sets decide the others.
 5. Connected components of the links are the groups.
@@ -116,8 +118,8 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 80, shingle_words: int
     heat = F.aggregate("values", F.lit(0).cast("bigint"), lambda total, x: total + x.held)
     lists = stored(
         widely.join(classes.select("node", "n"), "node")
-        .select("node", "n", heat.alias("heat"), F.explode(F.slice("values", F.lit(1), post)).alias("v"))
-        .select("node", "n", "heat", F.col("v.value").alias("value")),
+        .select("node", "n", heat.alias("heat"), F.slice("values", F.lit(1), post).getField("value").alias("posted"))
+        .select("*", F.explode("posted").alias("value")),
         "lists",
     )
     texts = stored(_texts_of(source, classes, lists), "texts")
@@ -128,7 +130,7 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 80, shingle_words: int
     )
     links = stored(_links(first, classes, texts, threshold_pct, shingle_words, sketch_size), "links")
     roots = connected_components(links)
-    rest = stored(_links(_across(lists, roots), classes, texts, threshold_pct, shingle_words, sketch_size), "links")
+    rest = stored(_links(_across(lists, roots, texts, threshold_pct, shingle_words), classes, texts, threshold_pct, shingle_words, sketch_size), "links")
     if not rest.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
@@ -171,17 +173,37 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold_pct
     )
 
 
-def _across(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of one list that are in different components.
+def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """How many shingles each of `texts` (node, text) shares with no other."""
 
-    Members outside the list's largest component meet all members of other
+    def make(batch: list[bytes | None]) -> list:
+        return [list_array([shingles(t, shingle_words) for t in batch])]
+
+    rows = map_text(texts, "shingles array<bigint>", make).select("node", F.explode("shingles").alias("shingle"))
+    once = rows.groupBy("shingle").agg(F.count("*").alias("held"), F.min("node").alias("node")).where("held = 1")
+    return once.groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _across(lists: DataFrame, roots: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """Pairs of one list that are in different components and may be similar.
+
+    Members outside the list's largest component meet members of other
     components, so a list with one component gives no pair and a large group
-    is not compared with itself.
+    is not compared with itself.  A pair comes from its rarest common value.
     """
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = placed.groupBy("value", "root").agg(F.count("*").alias("members"))
     mixed = parts.groupBy("value").agg(F.max(F.struct("members", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    open_lists = placed.join(mixed.select("value", F.col("most.root").alias("main")), "value")
-    few = open_lists.where("root <> main").select("value", F.col("node").alias("a"), "n", F.col("root").alias("root_a"))
-    every = open_lists.select("value", F.col("node").alias("b"), F.col("n").alias("m"), "root", "main")
-    return few.join(every, "value").where("root_a <> root and (root = main or a < b)").select("a", "n", "b", "m")
+    unsettled = stored(placed.join(mixed.select("value", F.col("most.root").alias("main")), "value"), "unsettled")
+    own = _own_shingles(texts.join(unsettled.select("node").distinct(), "node", "left_semi"), shingle_words)
+    able = unsettled.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    able = able.where(100 * F.col("common") >= threshold_pct * F.col("n"))
+    able = stored(able.select("value", "node", "n", "common", "root", "main", "posted"), "able")
+    few = able.where("root <> main").drop("main").toDF("value", "a", "n", "common_a", "root_a", "posted_a")
+    every = able.withColumnsRenamed({"node": "b", "n": "m"})
+    most = F.least("common_a", "common")
+    return few.join(every, "value").where(
+        F.expr("root_a <> root and (root = main or a < b)")
+        & (100 * most >= threshold_pct * (F.col("n") + F.col("m") - most))
+        & (F.get(F.array_intersect("posted_a", "posted"), F.lit(0)) == F.col("value"))
+    ).select("a", "n", "b", "m")

@@ -76,7 +76,7 @@ def approx_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.lit(name).alias("table_name"),
                 F.col("row_count").cast("bigint"),
                 F.col("_keys").cast("double").alias("approx_distinct_keys"),
-                (F.col("_keyed_rows") / F.col("_keys")).cast("double").alias("approx_versions_per_key"),
+                F.try_divide("_keyed_rows", "_keys").cast("double").alias("approx_versions_per_key"),
             )
         )
     return _union(parts)
@@ -94,6 +94,12 @@ def key_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_history(stg, retail.ORDER_KEY, ["customer_id", "order_date", "status"])
 
 
+def dim_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every customer with the interval in which it was valid."""
+    columns = ["first_name", "last_name", "email", "country", "created_at"]
+    return history.version_history(models.stg_customers(spark, tables_dir), "customer_id", columns)
+
+
 def noop_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored order versions that change nothing once cleaned."""
     stg = models.stg_orders(spark, tables_dir)

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.functions.text import ntz_literal
-
-# Most distinct keys broadcast for a semi join (about 8 bytes each plus
-# hash-table overhead, so well under the executors' broadcast budget).
-BROADCAST_KEY_LIMIT = 5_000_000
+from keelhouse.storage import stored
 
 
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -53,16 +49,12 @@ def semi_join_keys(
     NULL key treated as one group).
 
     `rows` is typically a whole history and `keys` the few keys a run
-    touches.  The distinct keys are materialised once and counted: up to
-    `BROADCAST_KEY_LIMIT` they are broadcast, so the history is filtered
-    where it is read and never shuffled; beyond that both sides shuffle on
-    the key.
+    touches.  The distinct keys are stored first, so their size is known: if
+    it is below the session's broadcast threshold, the history is filtered
+    where it is read and never shuffled.
     """
-    keys = keys.select(F.col(key).alias("_semi_key")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    keys = stored(keys.select(F.col(key).alias("_semi_key")).distinct(), "keys")
     cond = (
         rows[key].eqNullSafe(F.col("_semi_key")) if null_matches else rows[key] == F.col("_semi_key")
     )
-    if keys.count() <= BROADCAST_KEY_LIMIT:
-        return rows.join(F.broadcast(keys), cond, "left_semi")
     return rows.join(keys, cond, "left_semi")
-

@@ -122,15 +122,19 @@ def unprocessed_files(files: DataFrame, log: DataFrame) -> DataFrame:
 
 
 class ParsedLanding:
-    """Every registered landing file parsed once, typed per feed."""
+    """Every registered landing file parsed once, typed per feed.
 
-    def __init__(self, landing_files: DataFrame, registry: DataFrame) -> None:
+    Files whose content `log` lists as loaded are known but not parsed.
+    """
+
+    def __init__(self, landing_files: DataFrame, registry: DataFrame, log: DataFrame | None = None) -> None:
         self.specs = feed_specs(registry)
         files = landing.with_fingerprint(landing.registered_files(landing_files, registry))
         self.files = files.withColumn("directory", landing.directory_of(F.col("path")))
+        to_parse = self.files if log is None else unprocessed_files(self.files, log)
         self.records: dict[str, DataFrame] = {}
         for spec in self.specs:
-            recs = landing.split_records(self.files.where(F.col("file_name") == spec.file_name))
+            recs = landing.split_records(to_parse.where(F.col("file_name") == spec.file_name))
             self.records[spec.file_name] = landing.typed_records(recs, spec.field_schema).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
@@ -263,17 +267,20 @@ def run_ingest(
 ) -> RunResult:
     """Load every registered landing file not loaded before (see module doc).
 
+    A file whose append raises is logged as FAILED with the error and, like
+    a malformed one, stops the run: files not yet begun are NOT_RUN.
     `stop_on_failure=False` keeps loading after a failed file;
     `arrival_order` processes files by modification time instead of load
     order; `on_file` is called after each file is settled.
     """
-    parsed = ParsedLanding(landing_files, registry)
+    parsed = ParsedLanding(landing_files, registry, store.log.read())
     try:
         plans = parsed.plan(store.log.read(), arrival_order)
         decide(plans, stop_on_failure)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
         log_lock = threading.Lock()
+        stopped = threading.Event()  # set when an append fails
 
         def settle(p: FilePlan) -> None:
             # The log is one folder; its appends are serialised.
@@ -287,12 +294,19 @@ def run_ingest(
             paths = [q.path for q in feed_plans if q.status == SUCCESS]
             loader = None
             for p in feed_plans:
+                if stopped.is_set():
+                    p.status = NOT_RUN
                 if p.status == SUCCESS:
-                    if loader is None:
-                        loader = FeedLoader(
-                            spec, store.tables[spec.table], parsed.records[spec.file_name], paths, run_id
-                        )
-                    p.rows_loaded = loader.load(p.path, p.loaded_at)
+                    try:
+                        if loader is None:
+                            loader = FeedLoader(
+                                spec, store.tables[spec.table], parsed.records[spec.file_name], paths, run_id
+                            )
+                        p.rows_loaded = loader.load(p.path, p.loaded_at)
+                    except Exception as e:
+                        p.status, p.rows_loaded, p.error = FAILED, 0, f"{type(e).__name__}: {e}"[:2000]
+                        if stop_on_failure:
+                            stopped.set()
                 settle(p)
 
         # Files of one table load in order, each seeing the appends of the

@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 from keelhouse.functions.parsing import field_ok, parse_field
 
 # One record: quoted chunks (which may hold commas, quotes written as ""
-# and line breaks) or runs of other characters, up to a line end.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
+# and line breaks) or runs of other characters, up to a line end.  A carriage
+# return without a line feed is an ordinary character.
+RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)'
 # One field after its leading comma: a quoted field or a run up to a comma.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
@@ -82,16 +83,23 @@ def split_records(files: DataFrame) -> DataFrame:
     The first non-empty record (the header) is dropped whatever its
     names; blank lines are skipped.  `row_number` counts data records from
     1.  Fields are unchanged text; an empty or `""` field is NULL.  A file
-    with an unterminated quote is flagged `malformed` on all its rows.
-    Zero-byte and header-only files give no rows.
+    with an unterminated quote or invalid UTF-8 is flagged `malformed` on all
+    its rows (one row without values if it has no data records), and so is a
+    record with text after a closing quote.  Zero-byte and header-only files
+    give no rows.  Files are spread over the session's cores before they are
+    split, however small they are.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    raw = F.col("content").cast("string")
+    text = F.make_valid_utf8(raw)
+    valid = F.is_valid_utf8(raw)
+    records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     # Per-file values are computed before the explode so that they are
     # evaluated once per file, not once per record.
     per_file = files.select(
         "path",
-        ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2 == 1).alias("malformed"),
-        F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "").alias("records"),
+        (~valid | ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2 == 1)).alias("malformed"),
+        F.when(valid | (F.size(records) > 1), records).otherwise(F.array(F.lit(""), F.lit(""))).alias("records"),
     )
     exploded = per_file.select(
         "path", "malformed", F.posexplode("records").alias("row_number", "record")
@@ -99,11 +107,12 @@ def split_records(files: DataFrame) -> DataFrame:
     # A leading comma makes every field match start with a comma, so an
     # empty first field is never a zero-length match.
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1)
-    return exploded.select(
+    return exploded.select("path", "row_number", "record", "malformed", raw_fields.alias("raw")).select(
         "path",
         F.col("row_number").cast("bigint").alias("row_number"),
-        F.transform(raw_fields, _unquote).alias("fields"),
-        "malformed",
+        F.transform("raw", _unquote).alias("fields"),
+        # What the fields leave out of a record would otherwise be lost.
+        (F.col("malformed") | (F.array_join("raw", ",") != F.col("record"))).alias("malformed"),
     )
 
 
@@ -133,7 +142,7 @@ def file_summary(typed: DataFrame, schema: StructType) -> DataFrame:
     (NULL when every record converts)."""
     n = len(schema.fields)
     problem = F.when(
-        F.col("malformed"), F.lit("unterminated quoted field")
+        F.col("malformed"), F.format_string("row %d: broken quoting or invalid UTF-8", F.col("row_number"))
     ).when(
         F.size("fields") != n,
         F.format_string("row %d: expected %d fields, found %d", F.col("row_number"), F.lit(n), F.size("fields")),

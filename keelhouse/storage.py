@@ -82,6 +82,20 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet to a new shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no more than the step it
+    was working on, and gives the planner the rows' true size.  The folder is
+    removed when the application ends.
+    """
+    path, schema = new_workspace(df.sparkSession, label), df.schema
+    df.write.parquet(path)
+    fs, folder = _fs_path(df.sparkSession, path)
+    fs.deleteOnExit(folder)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 class AppendTable:
     """Append-only Parquet table: read-only base paths plus an append folder."""
 
@@ -224,7 +238,7 @@ class BucketedTable:
 
         v = self._next_version()
         cols = df.columns
-        df.withColumn("_bucket", self.bucket_of(df)).repartition(F.col("_bucket")).select(
+        df.withColumn("_bucket", self.bucket_of(df)).hint("rebalance", "_bucket").select(
             *cols, "_bucket"
         ).write.partitionBy("_bucket").parquet(f"{self.path}/v={v:08d}")
         fs, marker = _fs_path(self.spark, f"{self.path}/_commits/v={v:08d}")

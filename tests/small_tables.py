@@ -34,27 +34,26 @@ def lineage(ts, run="run_1", file=None):
 def clean_history():
     """A history every warehouse check passes."""
     customers = [
-        (1001, " Ann ", "Lee", " ANN@EXAMPLE.COM ", "Canada", dt.date(2025, 1, 1), *lineage(T1, file="customers.csv")),
-        (1002, "Bo", "Ng", "bo@example.com", "Spain", dt.date(2025, 1, 2), *lineage(T1, file="customers.csv")),
-        (1003, "Cy", "Oz", "cy@example.com", "Chile", None, *lineage(T1, file="customers.csv")),
+        (44, "Ilse\t", " Brandt", "Ilse.Brandt@Post.example ", " Norway", dt.date(2023, 11, 19), *lineage(T1, file="customers.csv")),
+        (7, "Tomasz", "Wrona", "wrona@post.example", "Poland", dt.date(2024, 6, 30), *lineage(T2, "run_2", "customers.csv")),
+        (44, "Ilse", "Brandt-Moe", "ilse@post.example", "Norway", dt.date(2023, 11, 19), *lineage(T3, "run_3", "customers.csv")),
     ]
     products = [
-        (2001, "Lamp ", "Home", Decimal("25.90"), *lineage(T1, file="products.csv")),
-        (2002, "Mug", "Kitchen", Decimal("9.99"), *lineage(T1, file="products.csv")),
-        (2001, "Lamp", "Home", Decimal("26.90"), *lineage(T2, "run_2", "products.csv")),
+        (630, " Rope 10 m", "Sailing", Decimal("18.25"), *lineage(T1, file="products.csv")),
+        (612, "Bilge pump", "Repair", Decimal("74.00"), *lineage(T1, file="products.csv")),
+        (655, "Flag", None, Decimal("6.40"), *lineage(T2, "run_2", "products.csv")),
+        (612, "Bilge pump", "Engine", Decimal("71.50"), *lineage(T3, "run_3", "products.csv")),
     ]
     orders = [
-        (5001, 1001, dt.date(2025, 3, 2), " Pending ", *lineage(T1, file="orders.csv")),
-        (5002, 1002, dt.date(2025, 3, 3), "completed", *lineage(T1, file="orders.csv")),
-        (5001, 1001, dt.date(2025, 3, 2), "Completed", *lineage(T2, "run_2", "orders.csv")),
-        (5003, 1003, dt.date(2025, 3, 9), "cancelled", *lineage(T2, "run_2", "orders.csv")),
+        (815, 7, dt.date(2024, 8, 14), "cancelled", *lineage(T1, file="orders.csv")),
+        (802, 44, dt.date(2024, 7, 1), "PENDING", *lineage(T1, file="orders.csv")),
+        (802, 44, dt.date(2024, 7, 1), "completed ", *lineage(T3, "run_3", "orders.csv")),
     ]
     items = [
-        (9001, 5001, 2001, 2, Decimal("25.90"), *lineage(T1, file="order_items.csv")),
-        (9002, 5001, 2002, 1, Decimal("0.00"), *lineage(T1, file="order_items.csv")),
-        (9003, 5002, 2002, 3, Decimal("9.50"), *lineage(T1, file="order_items.csv")),
-        (9004, 5003, 2001, 1, Decimal("26.90"), *lineage(T2, "run_2", "order_items.csv")),
-        (9003, 5002, 2002, 4, Decimal("9.50"), *lineage(T3, "run_3", "order_items.csv")),
+        (31, 802, 655, 12, Decimal("6.15"), *lineage(T1, file="order_items.csv")),
+        (36, 815, 612, 1, Decimal("74.00"), *lineage(T1, file="order_items.csv")),
+        (31, 802, 655, 15, Decimal("6.15"), *lineage(T2, "run_2", "order_items.csv")),
+        (38, 802, 630, 2, Decimal("0.00"), *lineage(T3, "run_3", "order_items.csv")),
     ]
     return {"raw_customers": customers, "raw_products": products, "raw_orders": orders, "raw_order_items": items}
 

@@ -124,9 +124,9 @@ def test_source_and_warehouse_thresholds_differ(spark):
     tables = write_tables(spark, hist)
     from keelhouse.jobs import checks
 
-    # ' Pending ' fails the raw status rule but passes once staging cleans it.
-    assert {r.status for r in checks.dq_source_accepted_values(spark, tables).collect()} == {" Pending ", "Completed"}
+    # 'PENDING' fails the raw status rule but passes once staging cleans it.
+    assert {r.status for r in checks.dq_source_accepted_values(spark, tables).collect()} == {"PENDING", "completed "}
     assert checks.dq_accepted_values(spark, tables).count() == 0
     # A 0.00 price fails the source rule but not the warehouse rule.
-    assert [r.order_item_id for r in checks.dq_source_positive(spark, tables).collect()] == [9002]
+    assert [r.order_item_id for r in checks.dq_source_positive(spark, tables).collect()] == [38]
     assert checks.dq_positive_sales(spark, tables).count() == 0

@@ -37,13 +37,13 @@ def test_clean_history_passes_everything(spark):
     gated = {r.model: (r.status, r.failures) for r in warehouse.gated_build(spark, tables).collect()}
     assert all(s == "SUCCESS" for s, _ in gated.values())
     fact = {r.order_item_id: r for r in models.fact_sales(spark, tables).collect()}
-    assert fact[9001].status == "completed" and fact[9002].unit_price == Decimal("0.00")
-    assert fact[9003].quantity == 4 and fact[9003].sales_amount == Decimal("38.00")
+    assert fact[31].status == "completed" and fact[38].unit_price == Decimal("0.00")
+    assert fact[31].quantity == 15 and fact[31].sales_amount == Decimal("92.25")
 
 
 def test_gated_build_skips_downstream_of_a_failure(spark):
     hist = clean_history()
-    hist["raw_orders"].append((5004, 1001, dt.date(2025, 3, 4), "shipped", "orders.csv", T3, "run_3"))
+    hist["raw_orders"].append((833, 7, dt.date(2024, 9, 2), "shipped", "orders.csv", T3, "run_3"))
     tables = write_tables(spark, hist)
     gated = {r.model: (r.status, r.failures) for r in warehouse.gated_build(spark, tables).collect()}
     assert gated["int_orders_deduped"] == ("FAILED", 1)

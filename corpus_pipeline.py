@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.llm import jobs, language_id, mixing, near_dedup, packing, secret_scan
-from keelhouse.llm.tables import row_key, stored
-from keelhouse.storage import new_workspace
+from keelhouse.llm.tables import row_key
+from keelhouse.storage import new_workspace, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

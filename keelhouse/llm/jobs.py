@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.llm import language_id, mixing, near_dedup, packing, quality_model, quality_rules, secret_scan, substring_dedup, top_k_search, warc
-from keelhouse.llm.tables import stored
-from keelhouse.storage import new_workspace
+from keelhouse.storage import new_workspace, stored
 
 #: Token shares that the mixed corpus should have, by domain.
 DOMAIN_WEIGHTS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}

@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.llm.components import connected_components
-from keelhouse.llm.tables import list_array, map_text, row_key, stored
+from keelhouse.llm.tables import list_array, map_text, row_key
 from keelhouse.llm.words import shingles
+from keelhouse.storage import stored
 
 MISS = 1e-7  # chance that sampling hides one pair at the threshold
 

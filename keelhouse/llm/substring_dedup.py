@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelhouse.llm.tables import list_array, map_text, row_key, stored
+from keelhouse.llm.tables import list_array, map_text, row_key
 from keelhouse.llm.words import window_hashes, word_hashes
+from keelhouse.storage import stored
 
 ANCHOR_WORDS = 10
 

@@ -1,4 +1,4 @@
-"""Shared plumbing of the corpus operators: stored steps and Arrow text passes."""
+"""Shared plumbing of the corpus operators: row keys and Arrow text passes."""
 
 from __future__ import annotations
 
@@ -9,23 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelhouse.storage import new_workspace
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` as Parquet under the cluster's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs no more than the step it
-    was working on.  The folder is removed when the application ends.
-    """
-    spark = df.sparkSession
-    path = new_workspace(spark, label)
-    schema = df.schema
-    df.write.parquet(path)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(schema).parquet(path)
-
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """64-bit key of a document row; rows that agree on id and text share it."""

@@ -47,9 +47,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Use each document at the rate that brings domains to their target shares."""
     model = mixing.DomainClassifier.fit(jobs.labelled_domains(docs, jobs.table(spark, tables_dir, "labels")))
-    rate = mixing.fit_rates(mixing.members(docs, model), [jobs.DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains], max_rate=1.0)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", model.posteriors(F.col("text")).alias("posteriors"))
-    return rows.where(mixing.copies(rate, F.col("doc_id")) > 0).select("row.*")
+    members = mixing.members(docs, model)
+    rate = mixing.fit_rates(members, [jobs.DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains], max_rate=1.0)
+    used = members.select("row_key", "doc_id", rate.alias("rate")).where(mixing.copies(F.col("rate"), F.col("doc_id")) > 0)
+    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(used.select("row_key").distinct(), "row_key", "left_semi").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

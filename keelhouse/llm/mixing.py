@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelhouse.llm.tables import row_key
 from keelhouse.storage import stored
 
 BUCKETS = 8192
@@ -109,10 +110,11 @@ class DomainClassifier:
 
 
 def members(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """doc_id, tokens (number of words) and posteriors (array, by domain) of
-    each row of `docs`, stored for the passes that fit the rates."""
+    """doc_id, row_key, tokens (number of words) and posteriors (array, by
+    domain) of each row of `docs`, stored for the passes that fit the rates."""
     text = F.col("text")
-    return stored(docs.select("doc_id", F.size(words_of(text)).cast("bigint").alias("tokens"), classifier.posteriors(text).alias("posteriors")), "members")
+    tokens = F.size(words_of(text)).cast("bigint")
+    return stored(docs.select("doc_id", row_key().alias("row_key"), tokens.alias("tokens"), classifier.posteriors(text).alias("posteriors")), "members")
 
 
 def fit_rates(

@@ -11,7 +11,6 @@ built-in Spark functions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from keelhouse.llm.tables import row_key
 from keelhouse.storage import stored
 
-BUCKETS = 8192
+BUCKETS = 1 << 16
+BINS = 8
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,70 +35,68 @@ def words_of(text: Column) -> Column:
 
 
 def _features(words: Column) -> Column:
-    """Hash buckets of the words, and one of ten for the share of distinct words,
-    which counts for a tenth of the words."""
+    """Hash bucket of each word."""
     return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
-def _repetition(words: Column) -> Column:
-    return (BUCKETS + F.floor(9 * F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)))).cast("int")
+def _evidence(words: Column, markers: list[list[int]]) -> Column:
+    """Bins for the markers of each domain and for the share of distinct words."""
+    last = F.lit(BINS - 1)
+
+    def number(buckets: Column, marked: list[int]) -> Column:
+        return F.least(last, F.size(F.filter(buckets, lambda b: b.isin(marked))))
+
+    distinct = F.floor(last * F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1))).cast("int")
+    return _let(_features(words), lambda b: F.array(*(number(b, m) for m in markers), distinct))
 
 
 class DomainClassifier:
-    """Naive Bayes over hashed words: log odds of each domain per bucket."""
+    """Naive Bayes over marker words.
+
+    A domain's markers are hash buckets of words that it uses far more than
+    the others do.  The evidence on a text is how many markers of each domain
+    it has (`BINS` - 1 or more count alike) and how much it repeats words.
+    Words that all domains share thus say nothing, however many there are.
+    """
 
-    def __init__(self, domains: list[str], priors: list[float], odds: dict[str, list[float]]) -> None:
-        self.domains, self.priors, self.odds = domains, priors, odds
+    def __init__(self, domains: list[str], markers: list[list[int]], priors: list[float], logs: list[list[list[float]]]) -> None:
+        self.domains, self.markers, self.priors, self.logs = domains, markers, priors, logs
 
     @classmethod
-    def fit(cls, labelled: DataFrame, smoothing: float = 40_000.0) -> DomainClassifier:
+    def fit(cls, labelled: DataFrame, ratio: float = 8.0, support: int = 30) -> DomainClassifier:
         """Learn from rows (text, domain); rows without a domain are left out.
 
-        Each domain's word shares are drawn towards those of all labelled
-        rows by `smoothing` imaginary words, so a bucket counts only where a
-        domain has real evidence on it.
+        A marker is in `support` different texts of its domain at least, and
+        `ratio` times as frequent there as in texts of the others.
         """
         rows = labelled.where(F.col("domain").isNotNull()).select("domain", words_of(F.col("text")).alias("words"))
-        parts = F.concat(_features(F.col("words")), F.array(_repetition(F.col("words"))))
-        counts = rows.select("domain", F.explode(parts).alias("bucket")).groupBy("domain", "bucket").count().collect()
-        domains = sorted({r["domain"] for r in counts})
+        rows = stored(rows.dropDuplicates(), "labelled")
+        counted = rows.select("domain", F.explode(F.array_distinct(_features(F.col("words")))).alias("bucket")).groupBy("domain", "bucket").count().collect()
+        domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
         if not domains:
             raise ValueError("no labelled rows to learn domains from")
-        held = {(r["domain"], r["bucket"]): r["count"] for r in counts}
-        documents = {d: sum(n for (x, b), n in held.items() if x == d and b >= BUCKETS) for d in domains}
-        odds: dict[str, list[float]] = {d: [] for d in domains}
-        for first, last, drawn in ((0, BUCKETS, smoothing), (BUCKETS, BUCKETS + 10, 10.0)):
-            of_bucket = [sum(held.get((d, b), 0) for d in domains) + 1 for b in range(first, last)]
-            every = sum(of_bucket)
-            for d in domains:
-                own = sum(held.get((d, b), 0) for b in range(first, last))
-                for b, n in zip(range(first, last), of_bucket, strict=True):
-                    share = (held.get((d, b), 0) + drawn * n / every) / (own + drawn)
-                    odds[d].append(math.log(share / (n / every)))
-        total = sum(documents.values())
-        return cls(domains, [math.log(documents[d] / total) for d in domains], odds)
+        held = np.zeros((len(domains), BUCKETS))
+        for r in counted:
+            held[domains.index(r["domain"]), r["bucket"]] = r["count"]
+        others = held.sum(axis=0) - held
+        shares = [(x + 1) / (x.sum(axis=1, keepdims=True) + 1) for x in (held, others)]
+        marked = (shares[0] > ratio * shares[1]) & (held >= support)
+        markers = [np.flatnonzero(m).tolist() for m in marked]
+        evidence = F.posexplode(_evidence(F.col("words"), markers)).alias("feature", "bin")
+        bins = rows.select("domain", evidence).groupBy("domain", "feature", "bin").count().collect()
+        seen = np.full((len(domains), len(domains) + 1, BINS), 0.1)
+        for r in bins:
+            seen[domains.index(r["domain"]), r["feature"], r["bin"]] += r["count"]
+        documents = seen[:, 0].sum(axis=1)
+        logs = np.log(seen / seen.sum(axis=2, keepdims=True))
+        return cls(domains, markers, np.log(documents / documents.sum()).tolist(), logs.tolist())
 
     def posteriors(self, text: Column) -> Column:
-        """A struct with the probability of each domain, p0, p1, ... in the
-        order of `domains`; a text without words gets the priors."""
-        tables = [F.lit(np.array(self.odds[d])) for d in self.domains]
+        """An array with the probability of each domain, in the order of `domains`."""
 
-        def evidence(buckets: Column, table: Column) -> Column:
-            return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b))
-
-        def sums(words: Column) -> Column:
-            repetition = _repetition(words)
-            return _let(
-                _features(words),
-                lambda buckets: F.array(
-                    *(
-                        F.lit(prior)
-                        + F.when(F.size(words) > 0, F.get(table, repetition)).otherwise(0.0)
-                        + evidence(buckets, table)
-                        for prior, table in zip(self.priors, tables, strict=True)
-                    )
-                ),
-            )
+        def sums(bins: Column) -> Column:
+            tables = [[F.get(F.lit(np.array(t)), F.get(bins, F.lit(i))) for i, t in enumerate(of)] for of in self.logs]
+            return F.array(*(sum(of, F.lit(prior)) for prior, of in zip(self.priors, tables, strict=True)))
 
         def normal(logs: Column) -> Column:
             return _let(
@@ -106,7 +104,7 @@ class DomainClassifier:
                 lambda e: F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda total, y: total + y)),
             )
 
-        return _let(words_of(text), lambda words: _let(sums(words), normal))
+        return _let(words_of(text), lambda words: _let(_let(_evidence(words, self.markers), sums), normal))
 
 
 def members(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -124,8 +122,9 @@ def fit_rates(
 
     Starts from rate 1 and minimises the squared distance between expected
     domain tokens and `total` x weight, keeping each rate between 0 and
-    `max_rate` (None: no bound).  Without a total, it is the largest that
-    needs no document more than once.  Returns the rate as an expression
+    `max_rate` (None: no bound).  Without a total, it is the one at which the
+    domain of the greatest weight is used just once: scarce domains never
+    cost it documents.  Returns the rate as an expression
     over posteriors; stops once every domain is within `tolerance` of its
     target, or at the best rates possible within the bounds.
     """
@@ -152,7 +151,8 @@ def fit_rates(
     have = start = masses(F.lit(1.0))
     scale = sum(weights)
     if total is None:
-        total = min((m * scale / w for m, w in zip(start, weights, strict=True) if w > 0 and m > 0), default=0.0)
+        most = max(range(n), key=lambda k: weights[k])
+        total = start[most] * scale / weights[most]
     targets = [total * w / scale for w in weights]
     for _ in range(steps):
         if all(abs(h - t) <= tolerance * max(total, 1.0) for h, t in zip(have, targets, strict=True)):

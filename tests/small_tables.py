@@ -41,7 +41,7 @@ def clean_history():
     products = [
         (630, " Rope 10 m", "Sailing", Decimal("18.25"), *lineage(T1, file="products.csv")),
         (612, "Bilge pump", "Repair", Decimal("74.00"), *lineage(T1, file="products.csv")),
-        (655, "Flag", None, Decimal("6.40"), *lineage(T2, "run_2", "products.csv")),
+        (655, "Flag", "Signals", Decimal("6.40"), *lineage(T2, "run_2", "products.csv")),
         (612, "Bilge pump", "Engine", Decimal("71.50"), *lineage(T3, "run_3", "products.csv")),
     ]
     orders = [

@@ -12,10 +12,12 @@ sketch.  The steps:
    that many unlike documents quote thus opens no long lists.
 3. In each list every class is compared with the list's leader, the class
    whose values are held most widely, so a group costs its size and not its
-   square.  Then classes of one list that are still in different components
-   are compared with each other, so that no link is lost.  Shingles that no
-   other class of these lists has can be in no overlap, which rules out most
-   of those pairs before they are made.
+   square.  Lists that still hold several components are searched for the
+   links between those, so that none is lost: their classes are compared by
+   what sets them apart from a common reference, as edited copies of one text
+   differ from each other wherever their edits do (`_shared_differences`).
+   Copies with an edit in common are compared with the least edited of them
+   first, and with each other only if that leaves them in different components.
 4. The union of two sketches estimates the similarity and drops hopeless
    pairs; the full sets decide the others.
 5. Connected components of the links are the groups.
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.llm.components import connected_components
@@ -131,9 +133,11 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 80, shingle_words: int
     )
     links = stored(_links(first, classes, texts, threshold_pct, shingle_words, sketch_size), "links")
     roots = connected_components(links)
-    rest = stored(_links(_across(lists, roots, texts, threshold_pct, shingle_words), classes, texts, threshold_pct, shingle_words, sketch_size), "links")
-    if not rest.isEmpty():
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
+    common, near = _shared_differences(lists, roots, texts, threshold_pct, shingle_words)
+    for pairs in (lambda: _to_leaders(common, threshold_pct).union(near), lambda: _across(common, roots, threshold_pct)):
+        more = stored(_links(pairs(), classes, texts, threshold_pct, shingle_words, sketch_size), "links")
+        if not more.isEmpty():
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     grouped = classes.join(roots, "node", "left").select(
         "fingerprint", "least_id", F.coalesce("root", "node").alias("group")
@@ -185,26 +189,100 @@ def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return once.groupBy("node").agg(F.count("*").alias("own"))
 
 
-def _across(lists: DataFrame, roots: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Pairs of one list that are in different components and may be similar.
+def _differences(threshold_pct: int, shingle_words: int):
+    """Shingles that only one of node and reference has, and whether they are similar."""
 
-    Members outside the list's largest component meet members of other
-    components, so a list with one component gives no pair and a large group
-    is not compared with itself.  A pair comes from its rarest common value.
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reference, its = None, None
+        for part in parts:
+            near, apart = [], []
+            for ref, text, ref_text in zip(*(part.column(c).to_pylist() for c in ("ref", "text", "ref_text")), strict=True):
+                if ref != reference:
+                    reference, its = ref, shingles(ref_text, shingle_words)
+                own = shingles(text, shingle_words)
+                apart.append(np.setxor1d(own, its, assume_unique=True))
+                union = (len(own) + len(its) + len(apart[-1])) // 2
+                near.append(100 * (union - len(apart[-1])) >= threshold_pct * union)
+            columns = [part.column(c) for c in ("ref", "node", "n", "m")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(near, type=pa.bool_()), list_array(apart)], names=["ref", "node", "n", "m", "near", "apart"])
+
+    return compare
+
+
+def _shared_differences(
+    lists: DataFrame, roots: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Where else members of one list with several components can be similar.
+
+    Members of about the same size get a common reference, one of them.  Two
+    sets differ exactly where their differences from the reference do.  So a
+    set that is not similar to the reference is similar to another one only if
+    these differences overlap, and by how much follows from their sizes.  What
+    no other member of the reference has cannot be in an overlap.  Members
+    therefore meet in lists of the rarest shared differences only.
+
+    Returns these lists (ref, shingle, node, n, and the numbers of differences
+    and of shared ones) and the pairs of a node and its similar reference.
     """
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = placed.groupBy("value", "root").agg(F.count("*").alias("members"))
-    mixed = parts.groupBy("value").agg(F.max(F.struct("members", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    unsettled = stored(placed.join(mixed.select("value", F.col("most.root").alias("main")), "value"), "unsettled")
+    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = stored(placed.join(mixed.select("value"), "value", "left_semi"), "unsettled")
     own = _own_shingles(texts.join(unsettled.select("node").distinct(), "node", "left_semi"), shingle_words)
-    able = unsettled.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-    able = able.where(100 * F.col("common") >= threshold_pct * F.col("n"))
-    able = stored(able.select("value", "node", "n", "common", "root", "main", "posted"), "able")
-    few = able.where("root <> main").drop("main").toDF("value", "a", "n", "common_a", "root_a", "posted_a")
-    every = able.withColumnsRenamed({"node": "b", "n": "m"})
-    most = F.least("common_a", "common")
-    return few.join(every, "value").where(
-        F.expr("root_a <> root and (root = main or a < b)")
-        & (100 * most >= threshold_pct * (F.col("n") + F.col("m") - most))
-        & (F.get(F.array_intersect("posted_a", "posted"), F.lit(0)) == F.col("value"))
+    able = unsettled.join(own, "node", "left").where(100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= threshold_pct * F.col("n"))
+
+    sizes = F.sequence(F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / threshold_pct)))
+    sized = stored(able.select("value", "node", "n", "heat", "root", F.explode(sizes).alias("size")), "able")
+    chosen = sized.groupBy("value", "size").agg(F.max(F.struct("heat", "node", "n")).alias("ref"), F.min("root").alias("low"), F.max("root").alias("high"))
+    chosen = chosen.where("low <> high").select("value", "size", F.col("ref.node").alias("ref"), F.col("ref.n").alias("m"))
+    members = sized.join(chosen, ["value", "size"]).where("node <> ref").select("ref", "node", "n", "m").distinct()
+    text = texts.select("node", F.col("text").cast("binary").alias("text"))
+    apart = stored(
+        members.join(text, "node")
+        .join(text.toDF("ref", "ref_text"), "ref")
+        .mapInArrow(_differences(threshold_pct, shingle_words), "ref bigint, node bigint, n bigint, m bigint, near boolean, apart array<bigint>"),
+        "apart",
+    )
+
+    each = apart.select("ref", "node", F.explode("apart").alias("shingle"))
+    held = each.groupBy("ref", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    common = each.join(held, ["ref", "shingle"]).groupBy("ref", "node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+    apart_size = F.size("apart")
+    least = F.greatest(F.lit(1), F.ceil((threshold_pct * apart_size - (100 - threshold_pct) * F.col("n")) / threshold_pct))
+    first = F.slice("common", F.lit(1), F.greatest(F.lit(0), F.size("common") - least + 1).cast("int")).getField("shingle")
+    posted = apart.join(common, ["ref", "node"]).select(
+        "ref", "node", "n", apart_size.alias("apart"), F.size("common").alias("common"), F.explode(first).alias("shingle")
+    )
+    return stored(posted, "differences"), apart.where("near").select(F.col("node").alias("a"), "n", F.col("ref").alias("b"), "m")
+
+
+def _may_be_similar(threshold_pct: int) -> Column:
+    """Whether enough differences of a and b can be the same ones."""
+    differ = F.col("apart_a") + F.col("apart_b") - 2 * F.least("common_a", "common_b")
+    return (100 + threshold_pct) * differ <= (100 - threshold_pct) * (F.col("n") + F.col("m"))
+
+
+def _to_leaders(common: DataFrame, threshold_pct: int) -> DataFrame:
+    """Each member of a list of shared differences with the one that differs least."""
+    leader = F.min(F.struct("apart", "node", "n", "common")).alias("leader")
+    leaders = common.groupBy("ref", "shingle").agg(leader).select(
+        "ref", "shingle", F.col("leader.node").alias("b"), F.col("leader.n").alias("m"), F.col("leader.apart").alias("apart_b"), F.col("leader.common").alias("common_b")
+    )
+    members = common.withColumnsRenamed({"node": "a", "apart": "apart_a", "common": "common_a"})
+    return members.join(leaders, ["ref", "shingle"]).where((F.col("a") != F.col("b")) & _may_be_similar(threshold_pct)).select("a", "n", "b", "m")
+
+
+def _across(common: DataFrame, roots: DataFrame, threshold_pct: int) -> DataFrame:
+    """Pairs of a list of shared differences that are still in different components.
+
+    Members outside the list's largest component meet members of other
+    components, so a list with one component gives no pair.
+    """
+    placed = common.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = placed.groupBy("ref", "shingle", "root").agg(F.count("*").alias("members"))
+    mixed = parts.groupBy("ref", "shingle").agg(F.max(F.struct("members", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    open_lists = stored(placed.join(mixed.select("ref", "shingle", F.col("most.root").alias("main")), ["ref", "shingle"]), "open_lists")
+    few = open_lists.where("root <> main").drop("main").toDF("ref", "shingle", "a", "n", "apart_a", "common_a", "root_a")
+    every = open_lists.withColumnsRenamed({"node": "b", "n": "m", "apart": "apart_b", "common": "common_b"})
+    return few.join(every, ["ref", "shingle"]).where(
+        F.expr("root_a <> root and (root = main or a < b)") & _may_be_similar(threshold_pct)
     ).select("a", "n", "b", "m")

@@ -200,3 +200,28 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         F.sum("sales_amount").cast("decimal(38,2)").alias("sales_amount"),
     )
+
+
+def load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows logged as loaded against rows stored, per run and table.
+
+    A difference above 0 means rows stored but not logged, below 0 rows
+    logged but missing: loads that are half committed.
+    """
+    none = F.lit(0).cast("bigint")
+    loaded = F.when(F.col("status") == "SUCCESS", F.col("rows_loaded"))
+    log = read_table(spark, tables_dir, "ingestion_file_log").select(
+        "pipeline_run_id", "target_table", F.coalesce(loaded, none).alias("logged"), none.alias("stored")
+    )
+    raw = [
+        read_raw(spark, tables_dir, name)
+        .groupBy(F.col("_pipeline_run_id").alias("pipeline_run_id"))
+        .agg(F.count("*").alias("stored"))
+        .select("pipeline_run_id", F.lit(name.upper()).alias("target_table"), none.alias("logged"), "stored")
+        for name in RAW_KEYS
+    ]
+    return _union([log, *raw]).groupBy("pipeline_run_id", "target_table").agg(
+        F.sum("logged").alias("logged_rows"),
+        F.sum("stored").alias("stored_rows"),
+        (F.sum("stored") - F.sum("logged")).alias("difference"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, rows_of
-from keelhouse.jobs import checks, reports
+from keelhouse.jobs import checks, reports, sales
 from keelhouse.jobs.sql_statements import sql_statement
 
 JOBS = {
@@ -20,6 +20,10 @@ JOBS = {
     "orphan_order_items": reports.orphan_order_items,
     "late_order_items": reports.late_order_items,
     "daily_sales": reports.daily_sales,
+    "load_reconcile": reports.load_reconcile,
+    "sales_by_market": sales.sales_by_market,
+    "sales_as_of_order_date": sales.sales_as_of_order_date,
+    "products_bought_together": sales.products_bought_together,
     "dq_source_not_null": checks.dq_source_not_null,
     "dq_source_positive": checks.dq_source_positive,
     "dq_source_accepted_values": checks.dq_source_accepted_values,

@@ -21,6 +21,7 @@ def checked_csv_scan(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

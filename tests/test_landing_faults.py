@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from keelhouse.jobs import landing, reports
 from keelhouse.plans.ingest import RawStore, run_ingest
 from keelhouse.sources.tables import read_table
@@ -68,3 +70,31 @@ def test_customer_history_ends_with_the_current_version(spark):
     got = {(r.customer_id, r.version_number): (r.last_name, r.is_current, r.valid_to) for r in rows}
     assert got[44, 1][:2] == ("Brandt", False) and got[44, 2] == ("Brandt-Moe", True, None)
     assert got[7, 1] == ("Wrona", True, None)
+
+
+def test_rejects_name_every_fault(spark):
+    # Made-up files: one short record, one with two values of the wrong type.
+    more = [("incoming/b/1/orders.csv", dt.datetime(2025, 1, 1), bytearray(HEAD + b"7,2,2025-01-01\n8,x, 2025-01-01,pending\n9,,,\n"))]
+    files = [(p, dt.datetime(2025, 1, 1), bytearray(b)) for p, b in FILES.items()] + more
+    rows = landing.landing_rejects(spark, write_tables(spark, {k: [] for k in clean_history()}, landing=files)).collect()
+    assert sorted((r.path[9:12], r.row_number or 0, r.column_name or "", r.fault, r.value or "") for r in rows) == [
+        ("a/1", 0, "", "unreadable", ""),
+        ("a/2", 1, "", "field_count", ""),
+        ("a/3", 0, "", "unreadable", ""),
+        ("a/5", 0, "", "unreadable", ""),
+        ("b/1", 1, "", "field_count", ""),
+        ("b/1", 2, "customer_id", "bad_value", "x"),
+        ("b/1", 2, "order_date", "bad_value", " 2025-01-01"),
+    ]
+
+
+def test_checked_scan_reads_quoted_line_breaks_and_refuses_empty_files(spark):
+    def tables(content):
+        landed = [("incoming/a/1/orders.csv", dt.datetime(2025, 1, 1), bytearray(content))] if content is not None else []
+        return write_tables(spark, {k: [] for k in clean_history()}, landing=landed)
+
+    rows = landing.csv_checked_scan(spark, tables(HEAD + b'1,2,2025-01-01,"pen\nding"\n2,3,2025-01-02,new\n')).collect()
+    assert [(r.order_id, r.status) for r in rows] == [(1, "pen\nding"), (2, "new")]
+    for content, error in ((b"", ValueError), (HEAD, ValueError), (None, FileNotFoundError)):
+        with pytest.raises(error):
+            landing.csv_checked_scan(spark, tables(content))

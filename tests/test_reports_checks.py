@@ -64,12 +64,10 @@ def test_as_of_after_newest_load_equals_current(spark, sf001):
     assert rows_of(later) == rows_of(models.int_orders_deduped(spark, sf001))
 
 
-def test_raise_helpers(spark, sf001):
+def test_failed_checks_fail_the_run(spark, sf001):
     from keelhouse.jobs import landing, warehouse
-    from keelhouse.operators.quality import raise_on_failed_checks
-    from keelhouse.plans.source_rules import raise_first_failure
 
     with pytest.raises(AssertionError, match="source rule"):
-        raise_first_failure(landing.validate_sources(spark, sf001))
+        landing.require_valid_sources(spark, sf001)
     with pytest.raises(AssertionError, match="warehouse checks failed"):
-        raise_on_failed_checks(warehouse.validate_warehouse(spark, sf001))
+        warehouse.require_valid_warehouse(spark, sf001)

@@ -7,8 +7,9 @@ and appends go to a fresh workspace, so a job can be rerun at will.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelhouse.jobs.common import workspace
@@ -27,6 +28,7 @@ from keelhouse.plans.ingest import (
 from keelhouse.jobs.landing import clean_file_records, feed_records
 from keelhouse.sources.feeds import FeedSpec, feed_specs, spec_for
 from keelhouse.sources.tables import read_raw, read_table
+from keelhouse.storage import Load
 
 # Wall-clock time of the scheduled run the load jobs reproduce.
 RUN_CLOCK = dt.datetime(2026, 1, 2, 3, 0, 0)
@@ -87,15 +89,13 @@ def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CL
             (p for p in parsed.plan(store.log.read().limit(0)) if p.file_name == spec.file_name),
             key=lambda p: p.path,
         )
-        good = [p for p in plans if p.error is None]
-        stamps = file_stamps(clock, store.newest_load(), len(plans))
-        table = store.tables[spec.table]
-        if good:
-            loader = FeedLoader(spec, table, parsed.records[spec.file_name], [p.path for p in good], run_id)
-            for p, t in zip(plans, stamps):
-                p.loaded_at = t
-                if p.error is None:
-                    p.rows_loaded = loader.load(p.path, t)
+        table, load = store.tables[spec.table], Load(spark, store.folder)
+        loader = FeedLoader(spec, table, parsed.records[spec.file_name], run_id, load)
+        for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
+            p.loaded_at = t
+            if p.error is None:
+                p.rows_loaded = loader.load(p.path, t)
+        load.commit()
     finally:
         parsed.release()
     by_stamp = spark.createDataFrame(
@@ -160,7 +160,7 @@ def ingest_restart(spark: SparkSession, tables_dir: str, clock: dt.datetime = RU
     landing_files, registry, store = _inputs(spark, tables_dir)
     first = run_ingest(spark, landing_files, registry, store, pipeline_run_id(clock), clock)
     failed = [p.path for p in first.files if p.status == FAILED]
-    remaining = landing_files.where(~F.col("path").isin(failed)) if failed else landing_files
+    remaining = landing_files.join(spark.createDataFrame([(p,) for p in failed], "path string"), "path", "left_anti")
     later = clock + dt.timedelta(hours=1)
     second = run_ingest(spark, remaining, registry, store, pipeline_run_id(later), later)
     by_path = {p.path: p for p in second.files}
@@ -176,3 +176,54 @@ def ingest_restart(spark: SparkSession, tables_dir: str, clock: dt.datetime = RU
     return spark.createDataFrame(
         rows, "path string, first_status string, second_status string, second_rows_loaded bigint"
     )
+
+
+class _BreaksOnce(Load):
+    """A load whose first append of any order breaks off after rows were written."""
+
+    broken = False
+
+    def _put(self, table: str, df: DataFrame, path: str) -> None:
+        super()._put(table, df, path)
+        if table == "raw_orders" and not self.broken and not self.spark.read.parquet(path).isEmpty():
+            self.broken = True
+            raise OSError("the append of orders broke off")
+
+
+def ingest_fault_recovery(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """A drill: break off the first append of orders, then run again.
+
+    Shows per file how both runs ended.  The second run loads what the first
+    left out, as if nothing had happened.
+    """
+    landing_files, registry, store = _inputs(spark, tables_dir)
+    first = run_ingest(spark, landing_files, registry, store, pipeline_run_id(clock), clock, load_type=_BreaksOnce)
+    later = clock + dt.timedelta(hours=1)
+    second = run_ingest(spark, landing_files, registry, store, pipeline_run_id(later), later)
+    now = {p.path: p for p in second.files}
+    rows = [(p.path, p.status, p.rows_loaded, now[p.path].status, now[p.path].rows_loaded) for p in first.files]
+    return spark.createDataFrame(
+        rows, "path string, first_status string, first_rows_loaded bigint, second_status string, second_rows_loaded bigint"
+    )
+
+
+def ingest_file_versions(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, clock: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Versions that each landing file appended per business key, and whether a
+    later file of the run superseded them.  Failed files do not stop the run."""
+    landing_files, registry, store = _inputs(spark, tables_dir)
+    result = run_ingest(spark, landing_files, registry, store, run_id, clock, stop_on_failure=False)
+    files = spark.createDataFrame(
+        [(p.path, p.target_table, p.loaded_at.isoformat(sep=" ")) for p in result.files if p.rows_loaded],
+        "path string, target_table string, loaded_at string",
+    ).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    appended = [
+        store.tables[s.table].read_appended().select(F.lit(s.table.upper()).alias("target_table"), F.col(s.key).cast("bigint").alias("business_key"), F.col("_ingestion_timestamp").alias("loaded_at"))
+        for s in feed_specs(registry)
+    ]
+    versions = reduce(DataFrame.union, appended).groupBy("target_table", "business_key", "loaded_at").agg(F.count("*").alias("versions"))
+    newest = F.max("loaded_at").over(Window.partitionBy("target_table", "business_key"))
+    return (
+        versions.withColumn("superseded", F.col("loaded_at") < newest)
+        .join(files, ["target_table", "loaded_at"])
+        .select("path", "target_table", "business_key", "versions", "superseded")
+    )

@@ -113,7 +113,7 @@ class Check:
     params: tuple = field(default=())
 
 
-def _row_rule(check: Check) -> Column:
+def row_rule(check: Check) -> Column:
     """Predicate that flags one violating row, for row-level kinds."""
     if check.kind == "not_null":
         return F.col(check.column).isNull()
@@ -143,7 +143,7 @@ def run_checks(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFra
         if row_checks:
             counts = df.agg(
                 *[
-                    F.coalesce(F.count_if(F.coalesce(_row_rule(c), F.lit(False))), F.lit(0)).alias(f"c{i}")
+                    F.coalesce(F.count_if(F.coalesce(row_rule(c), F.lit(False))), F.lit(0)).alias(f"c{i}")
                     for i, c in enumerate(row_checks)
                 ]
             )

@@ -10,27 +10,29 @@ One run works like this:
    order): SKIPPED when its content already loaded successfully into the
    same table (this run included), FAILED on a field-count mismatch or a
    failed cast, after which every later file is NOT_RUN; else loaded.
-3. Load each table's files one after another (tables concurrently, as
+3. Write each table's files one after another (tables concurrently, as
    they are independent).  For each table the latest stored
-   version of every key the run's files mention is computed once (a semi
-   join and a window over RAW), then kept current as files append, so a
-   later file is compared with rows appended by earlier ones without
+   version of every key the landing files mention is computed once (a semi
+   join and a window over RAW), then kept current as files are written, so a
+   later file is compared with rows from earlier ones without
    rescanning the history.  Only new and changed records are appended,
    stamped with file name, a per-file time later than every earlier load,
-   and the run id; the appended count arrives with the write.
+   and the run id.
 4. Each attempted (SUCCESS or FAILED) file gets one row in the ingestion
-   log, appended right after the file.  Skipped files leave no log row.
+   log; skipped files leave none.  The rows of all files and the log take
+   effect in one step at the end of the run.  A run that dies before it has
+   loaded nothing, and the next one starts from the same history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.concurrency import run_all
@@ -41,7 +43,7 @@ from keelhouse.operators.merge import semi_join_keys
 from keelhouse.sources import landing
 from keelhouse.sources.feeds import FeedSpec, feed_specs
 from keelhouse.sources.schemas import INGESTION_LOG, RAW_SCHEMAS
-from keelhouse.storage import AppendTable
+from keelhouse.storage import AppendTable, Load, finish_loads
 
 SUCCESS, FAILED, SKIPPED, NOT_RUN, LOADED = "SUCCESS", "FAILED", "SKIPPED", "NOT_RUN", "LOADED"
 
@@ -54,6 +56,7 @@ FILE_RESULT_SCHEMA = (
 class RawStore:
     """The four RAW history tables and the ingestion log, all append-only."""
 
+    folder: str
     tables: dict[str, AppendTable]
     log: AppendTable
 
@@ -67,6 +70,7 @@ class RawStore:
             return AppendTable(spark, schema, f"{folder}/{name}", base)
 
         return cls(
+            folder,
             {n: table(n, s) for n, s in RAW_SCHEMAS.items()},
             table("ingestion_file_log", INGESTION_LOG),
         )
@@ -195,36 +199,27 @@ def decide(plans: list[FilePlan], stop_on_failure: bool = True) -> None:
 
 
 class FeedLoader:
-    """Appends files of one feed in order against the latest stored versions.
+    """Writes files of one feed in order against the latest stored versions.
 
-    The latest version of every key the run's files mention is computed
+    The latest version of every key the landing files mention is computed
     once from history and checkpointed.  Each file is then compared with
-    the newest of that state and the rows this run has already appended
-    (read back from storage), so a later file sees earlier appends, each
-    file costs one job, and lineage never grows from file to file.
+    the newest of that state and the rows already written by this loader, so
+    a later file sees earlier ones and lineage never grows from file to file.
     """
 
-    def __init__(
-        self, spec: FeedSpec, table: AppendTable, records: DataFrame, paths: list[str], run_id: str
-    ) -> None:
-        self.spec = spec
-        self.table = table
-        self.records = records
-        self.run_id = run_id
-        incoming = records.where(F.col("path").isin(paths))
-        keys = keys_of(incoming, spec.key)
-        latest = latest_per_key(semi_join_keys(table.read(), keys, spec.key), spec.key)
-        self.initial = latest.checkpoint()
-        self.appended_any = False
+    def __init__(self, spec: FeedSpec, table: AppendTable, records: DataFrame, run_id: str, into: Load) -> None:
+        self.spec, self.records, self.run_id, self.into = spec, records, run_id, into
+        keys = keys_of(records, spec.key)
+        self.latest = latest_per_key(semi_join_keys(table.read(), keys, spec.key), spec.key).checkpoint()
+        self.written: list[DataFrame] = []
 
     def _latest(self) -> DataFrame:
-        if not self.appended_any:
-            return self.initial
-        this_run = self.table.read_appended().where(F.col("_pipeline_run_id") == self.run_id)
-        return latest_per_key(self.initial.unionByName(this_run), self.spec.key)
+        if not self.written:
+            return self.latest
+        return latest_per_key(reduce(DataFrame.unionByName, self.written, self.latest), self.spec.key)
 
     def load(self, path: str, loaded_at: dt.datetime) -> int:
-        """Append the new and changed records of `path`; return their count."""
+        """Write the new and changed records of `path`; return their count."""
         file_records = self.records.where(F.col("path") == path)
         compared = compare_with_latest(file_records, self._latest(), self.spec.key, self.spec.field_schema)
         delta = stamp(
@@ -233,12 +228,10 @@ class FeedLoader:
             loaded_at,
             self.run_id,
         ).select(*self.spec.raw_schema.fieldNames())
-        obs = Observation()
-        delta.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self.table.append_path
-        )
-        appended = int(obs.get["rows"])
-        self.appended_any = self.appended_any or appended > 0
+        rows = self.into.write(self.spec.table, delta, path)
+        appended = rows.count()
+        if appended:
+            self.written.append(rows)
         return appended
 
 
@@ -263,62 +256,59 @@ def run_ingest(
     clock: dt.datetime,
     stop_on_failure: bool = True,
     arrival_order: bool = False,
-    on_file: Callable[[FilePlan], None] | None = None,
+    also: Callable[[RunResult, Load], None] | None = None,
+    load_type: type[Load] = Load,
 ) -> RunResult:
     """Load every registered landing file not loaded before (see module doc).
 
     A file whose append raises is logged as FAILED with the error and, like
-    a malformed one, stops the run: files not yet begun are NOT_RUN.
+    a malformed one, stops the run: files after it in load order are NOT_RUN.
     `stop_on_failure=False` keeps loading after a failed file;
     `arrival_order` processes files by modification time instead of load
-    order; `on_file` is called after each file is settled.
+    order; what `also` writes to the load takes effect with it.
     """
+    finish_loads(spark, store.folder)
     parsed = ParsedLanding(landing_files, registry, store.log.read())
     try:
         plans = parsed.plan(store.log.read(), arrival_order)
         decide(plans, stop_on_failure)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
-        log_lock = threading.Lock()
-        stopped = threading.Event()  # set when an append fails
-
-        def settle(p: FilePlan) -> None:
-            # The log is one folder; its appends are serialised.
-            with log_lock:
-                if p.status in (SUCCESS, FAILED):
-                    store.log.append(log_rows(spark, [p], run_id))
-                if on_file is not None:
-                    on_file(p)
-
-        def load_feed(spec: FeedSpec, feed_plans: list[FilePlan]) -> None:
-            paths = [q.path for q in feed_plans if q.status == SUCCESS]
+        load = load_type(spark, store.folder)
+        broken: list[int] = []  # places in load order of files whose append raised
+
+        def load_feed(spec: FeedSpec) -> None:
             loader = None
-            for p in feed_plans:
-                if stopped.is_set():
-                    p.status = NOT_RUN
-                if p.status == SUCCESS:
-                    try:
-                        if loader is None:
-                            loader = FeedLoader(
-                                spec, store.tables[spec.table], parsed.records[spec.file_name], paths, run_id
-                            )
-                        p.rows_loaded = loader.load(p.path, p.loaded_at)
-                    except Exception as e:
-                        p.status, p.rows_loaded, p.error = FAILED, 0, f"{type(e).__name__}: {e}"[:2000]
-                        if stop_on_failure:
-                            stopped.set()
-                settle(p)
-
-        # Files of one table load in order, each seeing the appends of the
-        # ones before; different tables are independent, so they load
+            for i, p in enumerate(plans):
+                if p.file_name != spec.file_name or p.status != SUCCESS:
+                    continue
+                if stop_on_failure and broken and min(broken) < i:
+                    return
+                try:
+                    if loader is None:
+                        loader = FeedLoader(spec, store.tables[spec.table], parsed.records[spec.file_name], run_id, load)
+                    p.rows_loaded = loader.load(p.path, p.loaded_at)
+                except Exception as e:
+                    p.status, p.rows_loaded, p.error = FAILED, 0, f"{type(e).__name__}: {e}"[:2000]
+                    broken.append(i)
+
+        # Files of one table load in order, each seeing the rows of the ones
+        # before; different tables are independent, so they are written
         # concurrently as separate Spark jobs.
-        run_all(
-            {
-                spec.file_name: (lambda spec=spec: load_feed(spec, [p for p in plans if p.file_name == spec.file_name]))
-                for spec in parsed.specs
-            }
-        )
-        return RunResult(run_id, plans)
+        run_all({spec.file_name: (lambda spec=spec: load_feed(spec)) for spec in parsed.specs})
+        if stop_on_failure and broken:
+            for p in plans[min(broken) + 1 :]:
+                load.discard(p.path)
+                p.status, p.rows_loaded = NOT_RUN, None
+        result = RunResult(run_id, plans)
+        attempted = [p for p in plans if p.status in (SUCCESS, FAILED)]
+        if attempted:
+            load.write("ingestion_file_log", log_rows(spark, attempted, run_id), "log")
+        if also is not None:
+            also(result, load)
+        if load.written:
+            load.commit()
+        return result
     finally:
         parsed.release()
 
@@ -336,7 +326,7 @@ def bulk_load(
     A file with a field-count mismatch or failed cast loads nothing and is
     FAILED; the others are appended whole (repeats and NULL keys included)
     with one load time per file.  One write per table covers all its
-    files, and the tables are written concurrently.  Returns path,
+    files, the tables are written concurrently and take effect together.  Returns path,
     target_table, status (LOADED or FAILED), rows_loaded.
     """
     parsed = ParsedLanding(landing_files, registry)
@@ -360,9 +350,11 @@ def bulk_load(
                 F.col("_stamp").cast("timestamp_ntz").alias("_ingestion_timestamp"),
                 F.lit(run_id).alias("_pipeline_run_id"),
             )
-            rows.write.mode("append").parquet(store.tables[spec.table].append_path)
+            load.write(spec.table, rows, spec.table)
 
+        load = Load(spark, store.folder)
         run_all({spec.file_name: (lambda spec=spec: write_feed(spec)) for spec in parsed.specs})
+        load.commit()
         out = [
             (p.path, p.target_table, FAILED if p.error else LOADED, 0 if p.error else p.records)
             for p in plans

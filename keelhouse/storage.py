@@ -8,6 +8,7 @@ disk.
 * `AppendTable` is an append-only table: read-only base locations (for
   example a history delivered by another system) plus one directory this
   run may append to.  Appends never rewrite existing files.
+* `Load` appends to several such tables at once, whole or not at all.
 * `VersionedTable` is a table replaced in full on each build.  Every build
   writes a new version directory; readers take the newest version whose
   write committed (`_SUCCESS` present), so a failed build leaves the
@@ -130,6 +131,74 @@ class AppendTable:
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.append_path)
 
 
+class Load:
+    """Appends to tables of one folder that take effect together.
+
+    Rows are first written below `loads/`.  `commit` marks the load as complete
+    with one new folder and then moves its files into the append folders of the
+    tables.  If the application dies before the mark, nothing of the load
+    counts; if it dies after it, `finish_loads` ends the moves.  One load may
+    run on a folder at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.path = f"{folder}/loads/{uuid.uuid4().hex}"
+        self.written: dict[str, str] = {}
+
+    def _put(self, table: str, df: DataFrame, path: str) -> None:
+        df.write.parquet(path)
+
+    def write(self, table: str, df: DataFrame, label: str) -> DataFrame:
+        """Write rows for `table` and return them as stored; a write that
+        breaks off leaves nothing behind.  `label` names them for `discard`."""
+        path = f"{self.path}/rows/{table}/{uuid.uuid4().hex}"
+        self.written[label] = path
+        try:
+            self._put(table, df, path)
+        except Exception:
+            self.discard(label)
+            raise
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, label: str) -> None:
+        """Take back what this load wrote under `label`, if anything."""
+        path = self.written.pop(label, None)
+        if path is not None:
+            fs, hpath = _fs_path(self.spark, path)
+            fs.delete(hpath, True)
+
+    def commit(self) -> None:
+        _make_dir(self.spark, f"{self.path}/complete")
+        _move_rows(self.spark, self.folder, self.path)
+
+
+def _make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    if not fs.mkdirs(hpath):
+        raise OSError(f"cannot create {path}")
+
+
+def _move_rows(spark: SparkSession, folder: str, load: str) -> None:
+    for table in list_dirs(spark, f"{load}/rows"):
+        _make_dir(spark, f"{folder}/{table}")
+        for part in list_dirs(spark, f"{load}/rows/{table}"):
+            fs, source = _fs_path(spark, f"{load}/rows/{table}/{part}")
+            for file in fs.listStatus(source):
+                name = file.getPath().getName()
+                if name.startswith("part-") and not fs.rename(file.getPath(), _fs_path(spark, f"{folder}/{table}/{name}")[1]):
+                    raise OSError(f"cannot move {name} to {folder}/{table}")
+    _make_dir(spark, f"{load}/moved")
+
+
+def finish_loads(spark: SparkSession, folder: str) -> None:
+    """End the moves of loads that were complete when their application died."""
+    for name in list_dirs(spark, f"{folder}/loads"):
+        marks = list_dirs(spark, f"{folder}/loads/{name}")
+        if "complete" in marks and "moved" not in marks:
+            _move_rows(spark, folder, f"{folder}/loads/{name}")
+
+
 class VersionedTable:
     """Parquet table replaced atomically by writing a new version folder."""
 

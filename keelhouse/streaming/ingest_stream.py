@@ -6,12 +6,10 @@ content hash, diff against the latest versions including rows appended by
 earlier files, append, log), in order of modification time then path,
 except that a failed file does not stop later ones.
 
-Every settled file is recorded in a results table together with the
-micro-batch id.  A micro-batch that Spark replays after a restart skips
-the files it already settled, so their recorded outcome stands and a
-restart at any point ends with the same per-file results.  (RAW append
-and log row are two writes: a crash exactly between them makes the
-retried file diff again, which appends nothing new except NULL-key rows.)
+The outcome of every file is stored with the micro-batch id, in the same step
+as the batch's RAW and log rows.  A micro-batch that Spark replays after a
+restart has therefore either left all of these or nothing, and a restart at any
+point ends with the same results.
 """
 
 from __future__ import annotations
@@ -22,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.operators.lineage import pipeline_run_id
-from keelhouse.plans.ingest import FilePlan, RawStore, run_ingest
-from keelhouse.storage import AppendTable
+from keelhouse.plans.ingest import RawStore, RunResult, run_ingest
+from keelhouse.storage import AppendTable, Load, finish_loads
 
+RESULTS_TABLE = "stream_results"
 RESULTS_SCHEMA = "batch_id long, path string, status string, rows_loaded long"
 
 
 def results_table(spark: SparkSession, folder: str) -> AppendTable:
+    """Outcomes of one stream, in the folder of the RAW store it loads."""
     from pyspark.sql.types import StructType
 
-    return AppendTable(spark, StructType.fromDDL(RESULTS_SCHEMA), f"{folder}/stream_results")
+    return AppendTable(spark, StructType.fromDDL(RESULTS_SCHEMA), f"{folder}/{RESULTS_TABLE}")
 
 
 def run_ingest_stream(
@@ -46,19 +46,20 @@ def run_ingest_stream(
     """Drain the landing stream (available files, then stop)."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        settled = [r.path for r in results.read().where(F.col("batch_id") == batch_id).select("path").collect()]
-        todo = batch.where(~F.col("path").isin(settled)) if settled else batch
+        finish_loads(spark, store.folder)
+        if not results.read().where(F.col("batch_id") == batch_id).isEmpty():
+            return
         batch_clock = clock + dt.timedelta(seconds=batch_id)
         run_id = pipeline_run_id(batch_clock, f"{batch_id:08x}")
 
-        def record(p: FilePlan) -> None:
-            results.append(
-                spark.createDataFrame([(batch_id, p.path, p.status, p.rows_loaded)], RESULTS_SCHEMA)
-            )
+        def outcomes(result: RunResult, load: Load) -> None:
+            rows = [(batch_id, p.path, p.status, p.rows_loaded) for p in result.files]
+            if rows:
+                load.write(RESULTS_TABLE, spark.createDataFrame(rows, RESULTS_SCHEMA), RESULTS_TABLE)
 
         run_ingest(
-            spark, todo, registry, store, run_id, batch_clock,
-            stop_on_failure=False, arrival_order=True, on_file=record,
+            spark, batch, registry, store, run_id, batch_clock,
+            stop_on_failure=False, arrival_order=True, also=outcomes,
         )
 
     query = (

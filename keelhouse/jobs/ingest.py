@@ -26,6 +26,7 @@ from keelhouse.plans.ingest import (
     run_ingest,
 )
 from keelhouse.jobs.landing import clean_file_records, feed_records
+from keelhouse.sources import landing
 from keelhouse.sources.feeds import FeedSpec, feed_specs, spec_for
 from keelhouse.sources.tables import read_raw, read_table
 from keelhouse.storage import Load
@@ -62,13 +63,10 @@ def lineage_stamp(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN
     """File name, load time and run id for every registered file, in load order."""
     landing_files, registry, store = _inputs(spark, tables_dir)
     run_id = pipeline_run_id(clock)
-    parsed = ParsedLanding(landing_files, registry)
-    try:
-        plans = parsed.plan(store.log.read())
-    finally:
-        parsed.release()
-    stamps = file_stamps(clock, store.newest_load(), len(plans))
-    rows = [(p.path, p.file_name, run_id, t.isoformat(sep=" ")) for p, t in zip(plans, stamps)]
+    files = landing.registered_files(landing_files, registry).orderBy(landing.directory_of(F.col("path")), "load_order", "path")
+    names = files.select("path", "file_name").collect()
+    stamps = file_stamps(clock, store.newest_load(), len(names))
+    rows = [(f.path, f.file_name, run_id, t.isoformat(sep=" ")) for f, t in zip(names, stamps, strict=True)]
     return spark.createDataFrame(
         rows, "path string, _source_file string, _pipeline_run_id string, _ingestion_timestamp string"
     ).withColumn("_ingestion_timestamp", F.col("_ingestion_timestamp").cast("timestamp_ntz"))

@@ -1,8 +1,7 @@
 """The ordered source rules applied to incoming feed rows.
 
 Rules run in a fixed order and the first failing one decides the
-verdict.  All rules of one feed are evaluated in a single aggregate pass
-(plus one grouped count per uniqueness rule) instead of one scan each.
+verdict.  Each rule is one aggregate over its feed's rows.
 """
 
 from __future__ import annotations

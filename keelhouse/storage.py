@@ -17,6 +17,7 @@ disk.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -63,14 +64,12 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir (or spark.keelhouse.warehouse.dir) to a shared folder"
-            )
-        import tempfile
-
-        ckpt = tempfile.mkdtemp(prefix="keelhouse-")
-        spark.sparkContext.setCheckpointDir(f"{ckpt}/checkpoints")
+        ckpt = root
+        if not ckpt:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir (or spark.keelhouse.warehouse.dir) to a shared folder")
+            ckpt = tempfile.mkdtemp(prefix="keelhouse-")
+        spark.sparkContext.setCheckpointDir(f"{ckpt.rstrip('/')}/checkpoints")
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(ckpt)
     if root:

@@ -57,7 +57,7 @@ def test_rerun_loads_nothing_and_log_rows(spark, sf001):
     loaded_again = {p.path for p in second.files if p.status == "SUCCESS"}
     assert loaded_again <= {p.path for p in first.files if p.status == "NOT_RUN"}
     after = {n: t.read_appended().count() for n, t in store.tables.items()}
-    assert sum(after.values()) >= sum(before.values())
+    assert sum(after.values()) - sum(before.values()) == sum(p.rows_loaded or 0 for p in second.files)
 
 
 def test_stamps_are_later_than_history(spark, sf001):

@@ -22,6 +22,7 @@ from keelhouse.storage import stored
 
 BUCKETS = 1 << 16
 BINS = 8
+BLOCK = 100  # words over which repetition is measured; shorter texts count as this long for densities
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,23 +40,34 @@ def _features(words: Column) -> Column:
     return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
+def _distinct_share(words: Column) -> Column:
+    """Share of words that are new in their block, so that long texts, in which
+    every word comes back some time, count like short ones."""
+    last = F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / BLOCK).cast("int")
+    new = F.transform(F.sequence(F.lit(0), last), lambda i: F.size(F.array_distinct(F.slice(words, i * BLOCK + 1, F.lit(BLOCK)))))
+    return F.aggregate(new, F.lit(0), lambda total, n: total + n) / F.greatest(F.size(words), F.lit(1))
+
+
 def _evidence(words: Column, markers: list[list[int]]) -> Column:
-    """Bins for the markers of each domain and for the share of distinct words."""
+    """Bins for the density of each domain's markers and for the share of distinct words."""
     last = F.lit(BINS - 1)
 
-    def number(buckets: Column, marked: list[int]) -> Column:
-        return F.least(last, F.size(F.filter(buckets, lambda b: b.isin(marked))))
+    def density(buckets: Column, marked: list[int]) -> Column:
+        """0 without a marker, else more by one whenever markers per 1000 words double."""
+        found = F.size(F.filter(buckets, lambda b: b.isin(marked)))
+        rate = 1000 * found / F.greatest(F.size(buckets), F.lit(BLOCK))
+        return F.when(found == 0, 0).otherwise(F.least(last, 1 + F.floor(F.log2(1 + rate)).cast("int")))
 
-    distinct = F.floor(last * F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1))).cast("int")
-    return _let(_features(words), lambda b: F.array(*(number(b, m) for m in markers), distinct))
+    distinct = F.floor(last * _distinct_share(words)).cast("int")
+    return _let(_features(words), lambda b: F.array(*(density(b, m) for m in markers), distinct))
 
 
 class DomainClassifier:
     """Naive Bayes over marker words.
 
     A domain's markers are hash buckets of words that it uses far more than
-    the others do.  The evidence on a text is how many markers of each domain
-    it has (`BINS` - 1 or more count alike) and how much it repeats words.
+    the others do.  The evidence on a text is how dense the markers of each
+    domain are in it and how much it repeats words nearby, both whatever its length.
     Words that all domains share thus say nothing, however many there are.
     """
 

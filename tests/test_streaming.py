@@ -92,3 +92,8 @@ def test_stream_ingest_restart_processes_nothing_twice(spark, sf001):
     assert store.log.read_appended().count() == log_rows
     assert {n: t.read_appended().count() for n, t in store.tables.items()} == raw_rows
     assert len(first) == sum(first.values())
+
+
+def test_stream_jobs_read_whole_tables(spark, sf001):
+    assert rows_of(streams.stream_current_orders(spark, sf001)) == rows_of(models.int_orders_deduped(spark, sf001))
+    assert streams.stream_fact_sales(spark, sf001).count() == models.fact_sales(spark, sf001).count()

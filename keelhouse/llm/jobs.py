@@ -15,7 +15,7 @@ from keelhouse.storage import new_workspace, stored
 
 #: Token shares that the mixed corpus should have, by domain.
 DOMAIN_WEIGHTS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
-#: Labelled documents that the domain classifier learns from, at most.
+#: Labelled documents of each domain that the domain classifier learns from, about at most.
 LABELLED_ROWS = 20_000
 
 
@@ -38,16 +38,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and domain of a bounded sample of labelled documents.
+    """text, domain and weight of a sample of labelled documents, bounded for each
+    domain, so that a rare one is learnt from all its labels.
 
     Toxic wins over quality; an id with several labels counts as the worse.
     """
-    usable = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
-    )
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").otherwise("clean")
-    return docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", domain.alias("domain"))), "doc_id")
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
+    ).select("doc_id", domain.alias("domain"))
+    weight = F.lit(1.0)
+    for r in known.groupBy("domain").count().collect():
+        weight = F.when(F.col("domain") == r["domain"], max(1.0, r["count"] / LABELLED_ROWS)).otherwise(weight)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    sample = known.withColumn("weight", weight).where(draw * F.col("weight") < 1)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,17 @@ def _evidence(words: Column, markers: list[list[int]]) -> Column:
     return _let(_features(words), lambda b: F.array(*(density(b, m) for m in markers), distinct))
 
 
+def _surprise(held: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Likelihood ratio (G) of each domain holding a bucket as often as the others do.
+
+    `held` counts the texts with each bucket by domain, `texts` all texts by domain.
+    """
+    rest, others = texts.sum() - texts, held.sum(axis=0) - held
+    share = held.sum(axis=0) / texts.sum()
+    cells = ((held, texts * share), (texts - held, texts * (1 - share)), (others, rest * share), (rest - others, rest * (1 - share)))
+    return 2 * sum(seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1)) for seen, expected in cells)
+
+
 class DomainClassifier:
     """Naive Bayes over marker words.
 
@@ -75,16 +86,21 @@ class DomainClassifier:
         self.domains, self.markers, self.priors, self.logs = domains, markers, priors, logs
 
     @classmethod
-    def fit(cls, labelled: DataFrame, ratio: float = 8.0, support: int = 30) -> DomainClassifier:
+    def fit(cls, labelled: DataFrame, ratio: float = 8.0) -> DomainClassifier:
         """Learn from rows (text, domain); rows without a domain are left out.
 
-        A marker is in `support` different texts of its domain at least, and
-        `ratio` times as frequent there as in texts of the others.
+        A marker is `ratio` times as frequent in its domain as in texts of the
+        others, and in so many different texts that chance would give less than
+        one such bucket in all.  This holds for few labels as for many.
+        Where domains are sampled at different rates, a column `weight` says
+        how many texts each row stands for.
         """
-        rows = labelled.where(F.col("domain").isNotNull()).select("domain", words_of(F.col("text")).alias("words"))
+        weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+        rows = labelled.where(F.col("domain").isNotNull()).select("domain", words_of(F.col("text")).alias("words"), weight.alias("weight"))
         rows = stored(rows.dropDuplicates(), "labelled")
         counted = rows.select("domain", F.explode(F.array_distinct(_features(F.col("words")))).alias("bucket")).groupBy("domain", "bucket").count().collect()
-        domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
+        texts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+        domains = sorted(texts)
         if not domains:
             raise ValueError("no labelled rows to learn domains from")
         held = np.zeros((len(domains), BUCKETS))
@@ -92,13 +108,13 @@ class DomainClassifier:
             held[domains.index(r["domain"]), r["bucket"]] = r["count"]
         others = held.sum(axis=0) - held
         shares = [(x + 1) / (x.sum(axis=1, keepdims=True) + 1) for x in (held, others)]
-        marked = (shares[0] > ratio * shares[1]) & (held >= support)
+        marked = (shares[0] > ratio * shares[1]) & (_surprise(held, np.array([[texts[d]] for d in domains])) > 2 * np.log(BUCKETS))
         markers = [np.flatnonzero(m).tolist() for m in marked]
         evidence = F.posexplode(_evidence(F.col("words"), markers)).alias("feature", "bin")
-        bins = rows.select("domain", evidence).groupBy("domain", "feature", "bin").count().collect()
+        bins = rows.select("domain", "weight", evidence).groupBy("domain", "feature", "bin").agg(F.sum("weight").alias("texts")).collect()
         seen = np.full((len(domains), len(domains) + 1, BINS), 0.1)
         for r in bins:
-            seen[domains.index(r["domain"]), r["feature"], r["bin"]] += r["count"]
+            seen[domains.index(r["domain"]), r["feature"], r["bin"]] += r["texts"]
         documents = seen[:, 0].sum(axis=1)
         logs = np.log(seen / seen.sum(axis=2, keepdims=True))
         return cls(domains, markers, np.log(documents / documents.sum()).tolist(), logs.tolist())

@@ -37,13 +37,13 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """Build a dictionary for each `lang` from labelled rows (text, lang).
 
-    The sample is bounded: per language the `documents_per_language` texts
-    of at most `max_chars` characters with the smallest hashes, cut at
-    `dictionary_bytes`.  Rows without a text or language are not used.
+    The sample is bounded: per language the first `max_chars` characters of
+    the `documents_per_language` texts for which these have the smallest
+    hashes, cut at `dictionary_bytes`.  Texts of any length can be in it.
+    Rows without a text or language are not used.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select(
-        "lang", "text", F.xxhash64("text").alias("order")
-    )
+    start = F.substring("text", 1, max_chars)
+    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", start.alias("text"), F.xxhash64(start).alias("order"))
     first = Window.partitionBy("lang").orderBy("order")
     ranked = usable.select("lang", "order").distinct().withColumn("rank", F.row_number().over(first))
     limits = ranked.where(F.col("rank") <= documents_per_language).groupBy("lang").agg(F.max("order").alias("last"))

@@ -60,7 +60,7 @@ def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = mixing.DomainClassifier.fit(labelled_domains(docs, table(spark, tables_dir, "labels")))
     members = mixing.members(docs, model)
-    rate = mixing.fit_rates(members, [DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains], max_rate=1.0)
+    rate = mixing.fit_rates(members, [DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains])
     shares = [F.get("posteriors", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(model.domains)]
     return members.select("doc_id", "tokens", *shares, rate.alias("rate")).withColumn("copies", mixing.copies(F.col("rate"), F.col("doc_id")))
 

@@ -55,12 +55,20 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
-def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate at which to use each document so that token shares meet DOMAIN_WEIGHTS."""
+def domain_mix(
+    spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None, weights: dict[str, float] = DOMAIN_WEIGHTS
+) -> DataFrame:
+    """Rate at which to use each document so that the token shares of domains meet `weights`.
+
+    `labelled` (text, domain) says what the domains are: by default the classes
+    of `labels`; texts with their source as domain balance sources.
+    """
     docs = table(spark, tables_dir, "documents")
-    model = mixing.DomainClassifier.fit(labelled_domains(docs, table(spark, tables_dir, "labels")))
+    if labelled is None:
+        labelled = labelled_domains(docs, table(spark, tables_dir, "labels"))
+    model = mixing.DomainClassifier.fit(labelled)
     members = mixing.members(docs, model)
-    rate = mixing.fit_rates(members, [DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains])
+    rate = mixing.fit_rates(members, [weights.get(d, 0.0) for d in model.domains])
     shares = [F.get("posteriors", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(model.domains)]
     return members.select("doc_id", "tokens", *shares, rate.alias("rate")).withColumn("copies", mixing.copies(F.col("rate"), F.col("doc_id")))
 

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelhouse.functions.text import ntz_literal
 from keelhouse.jobs.common import workspace
 from keelhouse.operators.changes import change_kind, compare_with_latest, keys_of
 from keelhouse.operators.latest import latest_per_key
-from keelhouse.operators.lineage import file_stamps, pipeline_run_id
+from keelhouse.operators.lineage import file_stamps, in_sequence, pipeline_run_id
 from keelhouse.operators.merge import semi_join_keys
 from keelhouse.plans.ingest import (
     FAILED,
@@ -62,14 +63,19 @@ def ingest_log(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, clock
 def lineage_stamp(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CLOCK) -> DataFrame:
     """File name, load time and run id for every registered file, in load order."""
     landing_files, registry, store = _inputs(spark, tables_dir)
-    run_id = pipeline_run_id(clock)
-    files = landing.registered_files(landing_files, registry).orderBy(landing.directory_of(F.col("path")), "load_order", "path")
-    names = files.select("path", "file_name").collect()
-    stamps = file_stamps(clock, store.newest_load(), len(names))
-    rows = [(f.path, f.file_name, run_id, t.isoformat(sep=" ")) for f, t in zip(names, stamps, strict=True)]
-    return spark.createDataFrame(
-        rows, "path string, _source_file string, _pipeline_run_id string, _ingestion_timestamp string"
-    ).withColumn("_ingestion_timestamp", F.col("_ingestion_timestamp").cast("timestamp_ntz"))
+    files = landing.registered_files(landing_files, registry).select("path", "file_name", "load_order")
+    start = file_stamps(clock, store.newest_load(), 1)[0]
+    loaded_at = ntz_literal(start) + F.expr("interval '0.000001' second") * F.col("position")
+    return (
+        in_sequence(files, landing.directory_of(F.col("path")), "load_order", "path")
+        .select(
+            "path",
+            F.col("file_name").alias("_source_file"),
+            F.lit(pipeline_run_id(clock)).alias("_pipeline_run_id"),
+            loaded_at.alias("_ingestion_timestamp"),
+        )
+        .orderBy("_ingestion_timestamp")
+    )
 
 
 def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CLOCK) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_ingest import simulate
+from keelhouse.jobs import ingest
+from keelhouse.operators.lineage import in_sequence
 from keelhouse.plans.ingest import RawStore, run_ingest
 from keelhouse.sources.tables import read_table
 from keelhouse.storage import new_workspace
@@ -66,3 +68,25 @@ def test_stamps_are_later_than_history(spark, sf001):
     stamps = [p.loaded_at for p in result.files]
     assert stamps == sorted(stamps)
     assert all(s > newest_base for s in stamps)
+
+
+def test_lineage_stamps_files_in_load_order_without_collecting_them(spark, sf01):
+    stamps = ingest.lineage_stamp(spark, sf01)
+    assert stamps.inputFiles()
+    order = {r.file_name: r.load_order for r in read_table(spark, sf01, "feed_registry").collect()}
+    paths = [r.path for r in read_table(spark, sf01, "landing_files").select("path").collect()]
+    expected = sorted((p.rpartition("/")[0], order[p.rpartition("/")[2]], p) for p in paths if p.rpartition("/")[2] in order)
+    rows = stamps.collect()
+    assert [(r.path, r._source_file) for r in rows] == [(p, p.rpartition("/")[2]) for *_, p in expected]
+    assert [r._ingestion_timestamp - rows[0]._ingestion_timestamp for r in rows] == [dt.timedelta(microseconds=i) for i in range(len(rows))]
+    newest = RawStore.open(spark, new_workspace(spark, "t-lineage"), base_dir=sf01).newest_load()
+    assert rows[0]._ingestion_timestamp >= CLOCK and rows[0]._ingestion_timestamp > newest and len({r._pipeline_run_id for r in rows}) == 1
+
+
+def test_positions_rise_across_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = in_sequence(spark.range(1000).select((F.col("id") * 7 % 1000).alias("n")), "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == 1000 and all(r.n == r.position for r in got)

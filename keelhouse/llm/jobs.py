@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelhouse.llm import language_id, mixing, near_dedup, packing, quality_model, quality_rules, secret_scan, substring_dedup, top_k_search, warc
+from keelhouse.llm import (
+    language_id,
+    mixing,
+    near_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    secret_scan,
+    substring_dedup,
+    top_k_search,
+    vector_dedup,
+    warc,
+)
 from keelhouse.storage import new_workspace, stored
 
 #: Token shares that the mixed corpus should have, by domain.
@@ -137,3 +150,14 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(F.col("spans"), kinds=3), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item, by its terms."""
+    index = ranked_search.LengthIndex.build(table(spark, tables_dir, "documents"))
+    return index.search(table(spark, tables_dir, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group vectors of one label whose cosine is at least 0.93."""
+    return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)

@@ -15,6 +15,7 @@ from keelhouse.llm import (
     mixing,
     near_dedup,
     packing,
+    phrases,
     quality_model,
     quality_rules,
     ranked_search,
@@ -161,3 +162,8 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group vectors of one label whose cosine is at least 0.93."""
     return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))

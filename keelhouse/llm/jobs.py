@@ -69,20 +69,27 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
+def domain_model(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> mixing.DomainClassifier:
+    """Learn the domains of `labelled` (text, domain).  Without documents there
+    is nothing to learn or to tell apart; documents without any label raise an error."""
+    return mixing.DomainClassifier.unlearnt(list(weights)) if docs.isEmpty() else mixing.DomainClassifier.fit(labelled)
+
+
 def domain_mix(
     spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None, weights: dict[str, float] = DOMAIN_WEIGHTS
 ) -> DataFrame:
     """Rate at which to use each document so that the token shares of domains meet `weights`.
 
     `labelled` (text, domain) says what the domains are: by default the classes
-    of `labels`; texts with their source as domain balance sources.
+    of `labels`; texts with their source as domain balance sources.  An empty
+    `documents` table gives an empty result; one without labels is an error.
     """
     docs = table(spark, tables_dir, "documents")
     if labelled is None:
         labelled = labelled_domains(docs, table(spark, tables_dir, "labels"))
-    model = mixing.DomainClassifier.fit(labelled)
+    model = domain_model(docs, labelled, weights)
     members = mixing.members(docs, model)
-    rate = mixing.fit_rates(members, [weights.get(d, 0.0) for d in model.domains])
+    rate = mixing.fit_rates(members, [weights.get(d, 0.0) for d in model.domains]).rate
     shares = [F.get("posteriors", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(model.domains)]
     return members.select("doc_id", "tokens", *shares, rate.alias("rate")).withColumn("copies", mixing.copies(F.col("rate"), F.col("doc_id")))
 

@@ -4,14 +4,15 @@ A naive Bayes classifier learns domains from a labelled table and gives
 each document a probability for every domain, so a document counts for
 several domains in part.  Projected gradient descent then fits a rate per
 document, such that the expected tokens of each domain (tokens x rate x
-probability) meet their targets.  Every step is one aggregation over the
-cluster; the driver sees one number per domain.  All work is done by
+probability) meet their targets.  Every step is two aggregations over the
+cluster; the driver sees a few numbers per domain.  All work is done by
 built-in Spark functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -85,6 +86,12 @@ class DomainClassifier:
     def __init__(self, domains: list[str], markers: list[list[int]], priors: list[float], logs: list[list[list[float]]]) -> None:
         self.domains, self.markers, self.priors, self.logs = domains, markers, priors, logs
 
+    @classmethod
+    def unlearnt(cls, domains: list[str]) -> DomainClassifier:
+        """One that finds all domains equally likely."""
+        n = len(domains)
+        return cls(sorted(domains), [[]] * n, [0.0] * n, np.zeros((n, n + 1, BINS)).tolist())
+
     @classmethod
     def fit(cls, labelled: DataFrame, ratio: float = 8.0) -> DomainClassifier:
         """Learn from rows (text, domain); rows without a domain are left out.
@@ -143,53 +150,82 @@ def members(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     return stored(docs.select("doc_id", row_key().alias("row_key"), tokens.alias("tokens"), classifier.posteriors(text).alias("posteriors")), "members")
 
 
+@dataclass
+class FittedRates:
+    """The rate of each document, an expression over its posteriors, and the
+    tokens of each domain that these rates give and that were aimed at."""
+
+    rate: Column
+    tokens: list[float]
+    targets: list[float]
+
+    def shares(self) -> list[float]:
+        """The share of each domain in the mix."""
+        return [t / (sum(self.tokens) or 1.0) for t in self.tokens]
+
+
 def fit_rates(
-    members: DataFrame, weights: list[float], total: float | None = None, max_rate: float | None = None, steps: int = 30, tolerance: float = 1e-3
-) -> Column:
+    members: DataFrame,
+    weights: list[float],
+    total: float | None = None,
+    max_rate: float | None = None,
+    tolerance: float = 1e-4,
+    ridge: float = 1e-6,
+) -> FittedRates:
     """Fit the rate of every row of `members` (tokens, posteriors).
 
-    Starts from rate 1 and minimises the squared distance between expected
-    domain tokens and `total` x weight, keeping each rate between 0 and
-    `max_rate` (None: no bound).  Without a total, it is the one at which the
-    domain of the greatest weight is used just once: scarce domains never
-    cost it documents.  Returns the rate as an expression
-    over posteriors; stops once every domain is within `tolerance` of its
-    target, or at the best rates possible within the bounds.
+    Minimises the squared distance between expected domain tokens and `total` x
+    weight, keeping each rate between 0 and `max_rate` (None: no bound).
+    Without a total, it is the one at which the domain of the greatest weight is
+    used just once.  Of all such rates it finds those nearest to 1: `ridge` is
+    what leaving 1 costs against missing a target.
+
+    Steps along the gradient add up to one number per domain; a document's rate
+    is 1 less its posteriors' share of these, brought back within the bounds.
+    Each step is scaled by how far the domains overlap in the documents it can
+    change, and as long as pays.  The fit ends when every domain is within
+    `tolerance` x total of its best value.  Documents with equal posteriors have
+    equal rates, so the passes run over their totals.  Where there are no tokens
+    all rates stay 1.
     """
     n = len(weights)
+    alike = stored(members.groupBy("posteriors").agg(F.sum("tokens").cast("double").alias("tokens")), "alike")
     share = [F.get("posteriors", F.lit(k)) for k in range(n)]
 
-    def masses(rate: Column) -> list[float]:
-        row = members.agg(*(F.sum(F.col("tokens") * rate * p).alias(f"m{k}") for k, p in enumerate(share))).first()
-        return [float(x or 0.0) for x in row]
-
-    moves: list[float] = []  # of all steps so far, n for each
-
-    def rate_now() -> Column:
-        """Replay the steps: each lowers the rate by the moves of the row's domains."""
-        steps_so_far = F.lit(np.array(moves or [0.0] * n))
+    def along(values: np.ndarray) -> Column:
+        numbers = F.lit(np.asarray(values, dtype=np.float64))
+        return sum((F.get(numbers, F.lit(k)) * p for k, p in enumerate(share)), F.lit(0.0))
 
-        def step(rate: Column, i: Column) -> Column:
-            moved = rate - sum((F.get(steps_so_far, i * n + k) * p for k, p in enumerate(share)), F.lit(0.0))
-            moved = F.greatest(F.lit(0.0), moved)
-            return moved if max_rate is None else F.least(F.lit(float(max_rate)), moved)
+    def bounded(rate: Column) -> Column:
+        low = F.greatest(F.lit(0.0), rate)
+        return low if max_rate is None else F.least(F.lit(float(max_rate)), low)
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(max(1, len(moves) // n) - 1)), F.lit(1.0), step)
+    def sums(rows: DataFrame, columns: list[Column]) -> np.ndarray:
+        row = rows.agg(*(F.sum(F.col("tokens") * c).alias(f"s{i}") for i, c in enumerate(columns))).first()
+        return np.array([float(x or 0.0) for x in row])
 
-    have = start = masses(F.lit(1.0))
-    scale = sum(weights)
+    start = sums(alike, share)
+    size = max(start.sum(), 1.0)
     if total is None:
-        most = max(range(n), key=lambda k: weights[k])
-        total = start[most] * scale / weights[most]
-    targets = [total * w / scale for w in weights]
-    for _ in range(steps):
-        if all(abs(h - t) <= tolerance * max(total, 1.0) for h, t in zip(have, targets, strict=True)):
-            break
-        moves += [(h - t) / m if m > 0 else 0.0 for h, t, m in zip(have, targets, start, strict=True)]
-        before, have = have, masses(rate_now())
-        if all(abs(a - b) <= 0.1 * tolerance * max(total, 1.0) for a, b in zip(before, have, strict=True)):
-            break
-    return rate_now()
+        most = int(np.argmax(weights))
+        total = start[most] * sum(weights) / weights[most]
+    targets = total * np.array(weights) / sum(weights)
+    lengths = 2.0 ** np.arange(-12, 5)
+    pull = np.zeros(n)
+    while True:
+        rates = alike.select("tokens", "posteriors", (1 - along(pull)).alias("rate"))
+        free = (F.col("rate") > 0) if max_rate is None else (F.col("rate") > 0) & (F.col("rate") <= max_rate)
+        products = [F.when(free, p * q).otherwise(0.0) for p in share for q in share]
+        found = sums(rates, [*(bounded(F.col("rate")) * p for p in share), *products])
+        have, overlap = found[:n], found[n:].reshape(n, n)
+        off = have - targets - ridge * size * pull
+        if np.abs(off).max() <= tolerance * max(total, 1.0):
+            return FittedRates(bounded(1 - along(pull)), have.tolist(), targets.tolist())
+        step = np.linalg.solve(overlap + ridge * size * np.eye(n), off)
+        moved = rates.withColumn("by", along(step))
+        slopes = sums(moved, [F.col("by") * bounded(F.col("rate") - F.lit(float(s)) * F.col("by")) for s in lengths])
+        slopes -= step @ targets + ridge * size * (step @ pull + lengths * (step @ step))
+        pull = pull + lengths[np.argmin(np.abs(slopes))] * step
 
 
 def copies(rate: Column, key: Column) -> Column:

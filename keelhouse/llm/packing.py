@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from keelhouse.storage import stored
 
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,!*&$%#]+)")
+_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,!*&$%#]+)")
 _known: dict[str, dict[bytes, bytes]] = {}
 _KNOWN_WORDS = 1_000_000
 
@@ -51,7 +51,8 @@ class WordTokenizer:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode new words; letters and the marks after them are apart."""
+        """Encode new words.  ASCII letters and the marks after them are encoded
+        apart; other letters can change with what follows them."""
         known = self.known
         if len(known) > _KNOWN_WORDS:
             known.clear()

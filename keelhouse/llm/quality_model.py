@@ -106,7 +106,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
     At most `sample_rows` labelled documents are used, those with the
     smallest hashes of their id, so that the driver fits a bounded sample
     whatever the size of the corpus.  Rows without an id or label are left
-    out; an id with both labels counts as 0.
+    out; an id with both labels counts as 0.  For an empty `docs` the machine
+    stays as it is before learning; documents without any label raise an error.
     """
     usable = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -119,9 +120,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
 
     known = docs.join(F.broadcast(sample), "doc_id").select("doc_id", *_columns(metadata), F.col("quality").cast("int"))
     rows = known.mapInArrow(extract, "doc_id string, index binary, value binary, quality int").collect()
+    machine = FactorisationMachine(WORD_BUCKETS + 64)
     if not rows:
+        if docs.isEmpty():
+            return machine
         raise ValueError("no labelled documents to learn quality from")
-    machine = FactorisationMachine(WORD_BUCKETS + 64)
     return machine.fit([(np.frombuffer(r["index"], np.int32), np.frombuffer(r["value"], np.float32), r["quality"]) for r in sorted(rows)])
 
 

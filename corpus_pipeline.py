@@ -2,11 +2,15 @@
 
 Each stage takes (spark, docs, tables_dir), where docs has the columns of
 the `documents` table and is what the stage before kept.  All but the last
-return those columns again; the last returns the packed sequences.
+return those columns again; the last returns the packed sequences.  Every stage
+takes null and empty texts, repeated rows and empty tables, for which it returns
+an empty table with the same columns.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from keelhouse.llm import jobs, language_id, mixing, near_dedup, packing, secret
 from keelhouse.llm.tables import row_key
 from keelhouse.storage import new_workspace, stored
 
+LOG = logging.getLogger(__name__)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
@@ -45,11 +51,20 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Use each document at the rate that brings domains to their target shares."""
-    model = mixing.DomainClassifier.fit(jobs.labelled_domains(docs, jobs.table(spark, tables_dir, "labels")))
+    """Use each document at the rate that brings domains to their target shares.
+
+    Documents are used once at most, so a scarce domain can stay below its share
+    and a common one above it; the log tells what each one reached.  An empty
+    table stays empty; documents without any label raise an error.
+    """
+    labelled = jobs.labelled_domains(docs, jobs.table(spark, tables_dir, "labels"))
+    model = jobs.domain_model(docs, labelled, jobs.DOMAIN_WEIGHTS)
     members = mixing.members(docs, model)
-    rate = mixing.fit_rates(members, [jobs.DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains], max_rate=1.0)
-    used = members.select("row_key", "doc_id", rate.alias("rate")).where(mixing.copies(F.col("rate"), F.col("doc_id")) > 0)
+    weights = [jobs.DOMAIN_WEIGHTS.get(d, 0.0) for d in model.domains]
+    fitted = mixing.fit_rates(members, weights, max_rate=1.0, ridge=1e-5)
+    for domain, weight, share in zip(model.domains, weights, fitted.shares(), strict=True):
+        LOG.info("%s: %.2f%% of the mix, target %.2f%%", domain, 100 * share, 100 * weight)
+    used = members.select("row_key", "doc_id", fitted.rate.alias("rate")).where(mixing.copies(F.col("rate"), F.col("doc_id")) > 0)
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     return rows.join(used.select("row_key").distinct(), "row_key", "left_semi").select("row.*")
 

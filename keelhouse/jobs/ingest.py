@@ -94,20 +94,20 @@ def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CL
             key=lambda p: p.path,
         )
         table, load = store.tables[spec.table], Load(spark, store.folder)
-        loader = FeedLoader(spec, table, parsed.records[spec.file_name], run_id, load)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
-            if p.error is None:
-                p.rows_loaded = loader.load(p.path, t)
+        clean = [p for p in plans if p.error is None]
+        if clean:
+            FeedLoader(spec, table, parsed.records[spec.file_name], run_id, load).load(clean)
         load.commit()
     finally:
         parsed.release()
     by_stamp = spark.createDataFrame(
-        [(p.path, p.loaded_at.isoformat(sep=" ")) for p in plans if p.error is None and p.loaded_at],
+        [(p.path, p.loaded_at.isoformat(sep=" ")) for p in clean],
         "path string, _stamp string",
     ).withColumn("_ingestion_timestamp", F.col("_stamp").cast("timestamp_ntz"))
     appended = table.read().where(F.col("_pipeline_run_id") == run_id)
-    return appended.join(F.broadcast(by_stamp), "_ingestion_timestamp").select(
+    return appended.join(by_stamp, "_ingestion_timestamp").select(
         "path", "order_id", "customer_id", "order_date", "status"
     )
 
@@ -182,16 +182,19 @@ def ingest_restart(spark: SparkSession, tables_dir: str, clock: dt.datetime = RU
     )
 
 
-class _BreaksOnce(Load):
-    """A load whose first append of any order breaks off after rows were written."""
+class _BreaksOrders(Load):
+    """A load that breaks off, after rows were written, whenever it appends the
+    first file of this load with a new order."""
 
-    broken = False
+    at: dt.datetime | None = None
 
     def _put(self, table: str, df: DataFrame, path: str) -> None:
         super()._put(table, df, path)
-        if table == "raw_orders" and not self.broken and not self.spark.read.parquet(path).isEmpty():
-            self.broken = True
-            raise OSError("the append of orders broke off")
+        if table == "raw_orders":
+            first = self.spark.read.schema(df.schema).parquet(path).agg(F.min("_ingestion_timestamp")).first()[0]
+            self.at = self.at or first
+            if first is not None and first == self.at:
+                raise OSError("the append of orders broke off")
 
 
 def ingest_fault_recovery(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CLOCK) -> DataFrame:
@@ -201,7 +204,7 @@ def ingest_fault_recovery(spark: SparkSession, tables_dir: str, clock: dt.dateti
     left out, as if nothing had happened.
     """
     landing_files, registry, store = _inputs(spark, tables_dir)
-    first = run_ingest(spark, landing_files, registry, store, pipeline_run_id(clock), clock, load_type=_BreaksOnce)
+    first = run_ingest(spark, landing_files, registry, store, pipeline_run_id(clock), clock, load_type=_BreaksOrders)
     later = clock + dt.timedelta(hours=1)
     second = run_ingest(spark, landing_files, registry, store, pipeline_run_id(later), later)
     now = {p.path: p for p in second.files}

@@ -10,14 +10,14 @@ One run works like this:
    order): SKIPPED when its content already loaded successfully into the
    same table (this run included), FAILED on a field-count mismatch or a
    failed cast, after which every later file is NOT_RUN; else loaded.
-3. Write each table's files one after another (tables concurrently, as
-   they are independent).  For each table the latest stored
-   version of every key the landing files mention is computed once (a semi
-   join and a window over RAW), then kept current as files are written, so a
-   later file is compared with rows from earlier ones without
-   rescanning the history.  Only new and changed records are appended,
-   stamped with file name, a per-file time later than every earlier load,
-   and the run id.
+3. Write all files of a table in one pass (tables concurrently, as they are
+   independent).  The latest stored version of every key the files mention is
+   computed once (a semi join and a window over RAW); the versions that each
+   file adds follow from it for all files together, as if they were loaded one
+   after another.  Only new and changed records are appended, stamped with
+   file name, a per-file time later than every earlier load, and the run id.
+   If a write breaks off, nothing of it counts, and the files are written one
+   by one to find the file at fault.
 4. Each attempted (SUCCESS or FAILED) file gets one row in the ingestion
    log; skipped files leave none.  The rows of all files and the log take
    effect in one step at the end of the run.  A run that dies before it has
@@ -36,14 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.concurrency import run_all
-from keelhouse.operators.changes import compare_with_latest, keys_of, new_or_changed
+from keelhouse.operators.changes import keys_of
+from keelhouse.operators.file_changes import new_or_changed_by_file
 from keelhouse.operators.latest import latest_per_key
-from keelhouse.operators.lineage import file_stamps, stamp
+from keelhouse.operators.lineage import file_stamps
 from keelhouse.operators.merge import semi_join_keys
 from keelhouse.sources import landing
 from keelhouse.sources.feeds import FeedSpec, feed_specs
 from keelhouse.sources.schemas import INGESTION_LOG, RAW_SCHEMAS
-from keelhouse.storage import AppendTable, Load, finish_loads
+from keelhouse.storage import AppendTable, Load, finish_loads, stored
 
 SUCCESS, FAILED, SKIPPED, NOT_RUN, LOADED = "SUCCESS", "FAILED", "SKIPPED", "NOT_RUN", "LOADED"
 
@@ -199,18 +200,17 @@ def decide(plans: list[FilePlan], stop_on_failure: bool = True) -> None:
 
 
 class FeedLoader:
-    """Writes files of one feed in order against the latest stored versions.
+    """Writes files of one feed in load order against the latest stored versions.
 
     The latest version of every key the landing files mention is computed
-    once from history and checkpointed.  Each file is then compared with
-    the newest of that state and the rows already written by this loader, so
-    a later file sees earlier ones and lineage never grows from file to file.
+    once from history and stored.  Each call of `load` takes any number of files
+    and sees what earlier calls wrote.
     """
 
     def __init__(self, spec: FeedSpec, table: AppendTable, records: DataFrame, run_id: str, into: Load) -> None:
         self.spec, self.records, self.run_id, self.into = spec, records, run_id, into
         keys = keys_of(records, spec.key)
-        self.latest = latest_per_key(semi_join_keys(table.read(), keys, spec.key), spec.key).checkpoint()
+        self.latest = stored(latest_per_key(semi_join_keys(table.read(), keys, spec.key), spec.key), "latest")
         self.written: list[DataFrame] = []
 
     def _latest(self) -> DataFrame:
@@ -218,21 +218,79 @@ class FeedLoader:
             return self.latest
         return latest_per_key(reduce(DataFrame.unionByName, self.written, self.latest), self.spec.key)
 
-    def load(self, path: str, loaded_at: dt.datetime) -> int:
-        """Write the new and changed records of `path`; return their count."""
-        file_records = self.records.where(F.col("path") == path)
-        compared = compare_with_latest(file_records, self._latest(), self.spec.key, self.spec.field_schema)
-        delta = stamp(
-            new_or_changed(compared).select(*self.spec.columns),
-            path.rsplit("/", 1)[-1],
-            loaded_at,
-            self.run_id,
-        ).select(*self.spec.raw_schema.fieldNames())
-        rows = self.into.write(self.spec.table, delta, path)
-        appended = rows.count()
-        if appended:
-            self.written.append(rows)
-        return appended
+    def load(self, files: list[FilePlan]) -> list[int]:
+        """Write the new and changed records of `files`; return their count in each."""
+        spark = self.records.sparkSession
+        rows = [(f.path, i, f.loaded_at.isoformat(sep=" ")) for i, f in enumerate(files)]
+        places = stored(spark.createDataFrame(rows, "path string, position bigint, loaded_at string"), "files")
+        delta = new_or_changed_by_file(self.records.join(places, "path"), self._latest(), self.spec.key, self.spec.field_schema)
+        stamped = delta.select(
+            *self.spec.columns,
+            landing.file_name_of(F.col("path")).alias("_source_file"),
+            F.col("loaded_at").cast("timestamp_ntz").alias("_ingestion_timestamp"),
+            F.lit(self.run_id).alias("_pipeline_run_id"),
+        )
+        added = self.into.write(self.spec.table, stamped.select(*self.spec.raw_schema.fieldNames()), f"{self.spec.table} {len(self.written)}")
+        counts = {r["_ingestion_timestamp"]: r["count"] for r in added.groupBy("_ingestion_timestamp").count().collect()}
+        if counts:
+            self.written.append(added)
+        return [counts.get(f.loaded_at, 0) for f in files]
+
+    def discard(self) -> None:
+        """Take back everything this loader wrote."""
+        for n in range(len(self.written)):
+            self.into.discard(f"{self.spec.table} {n}")
+        self.written = []
+
+
+def _retry_for(failed: FilePlan, plans: list[FilePlan]) -> FilePlan | None:
+    """The next file that was skipped only because `failed` has the same content."""
+    later = plans[plans.index(failed) + 1 :]
+    same = (p for p in later if p.status == SKIPPED and not p.already_loaded and (p.file_hash, p.target_table) == (failed.file_hash, failed.target_table))
+    return next(same, None)
+
+
+def _load_feed(loader: FeedLoader, plans: list[FilePlan], stop_on_failure: bool) -> None:
+    """Load the files of one feed that `plans` lets load, in order.
+
+    A file whose append raises becomes FAILED.  The run then stops, or goes on
+    with the files behind it, among them one that was skipped as its copy.
+    """
+    own = lambda: [p for p in plans if p.file_name == loader.spec.file_name and p.status == SUCCESS and p.rows_loaded is None]
+
+    def load(files: list[FilePlan]) -> Exception | None:
+        try:
+            for p, count in zip(files, loader.load(files), strict=True):
+                p.rows_loaded = count
+        except Exception as e:
+            return e
+        return None
+
+    while (todo := own()) and load(todo) is not None:
+        for p in todo:
+            error = load([p])
+            if error is not None:
+                p.status, p.rows_loaded, p.error = FAILED, 0, f"{type(error).__name__}: {error}"[:2000]
+                if stop_on_failure:
+                    return
+                again = _retry_for(p, plans)
+                if again is not None:
+                    again.status = SUCCESS
+                break
+
+
+def _stop_at_first_failure(plans: list[FilePlan], loaders: dict[str, FeedLoader]) -> None:
+    """Take back what other feeds loaded from files behind the first failed one."""
+    first = next((i for i, p in enumerate(plans) if p.status == FAILED), len(plans))
+    behind = plans[first + 1 :]
+    too_many = {p.file_name for p in behind if p.rows_loaded}
+    for p in behind:
+        p.status, p.rows_loaded, p.error = NOT_RUN, None, None
+    for name in too_many:
+        loaders[name].discard()
+        kept = [p for p in plans[:first] if p.file_name == name and p.status == SUCCESS]
+        if kept:
+            loaders[name].load(kept)
 
 
 def log_rows(spark: SparkSession, plans: list[FilePlan], run_id: str) -> DataFrame:
@@ -263,7 +321,8 @@ def run_ingest(
 
     A file whose append raises is logged as FAILED with the error and, like
     a malformed one, stops the run: files after it in load order are NOT_RUN.
-    `stop_on_failure=False` keeps loading after a failed file;
+    `stop_on_failure=False` keeps loading after a failed file, and a copy of it
+    then gets its own try;
     `arrival_order` processes files by modification time instead of load
     order; what `also` writes to the load takes effect with it.
     """
@@ -275,31 +334,18 @@ def run_ingest(
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
         load = load_type(spark, store.folder)
-        broken: list[int] = []  # places in load order of files whose append raised
+        loaders: dict[str, FeedLoader] = {}
 
         def load_feed(spec: FeedSpec) -> None:
-            loader = None
-            for i, p in enumerate(plans):
-                if p.file_name != spec.file_name or p.status != SUCCESS:
-                    continue
-                if stop_on_failure and broken and min(broken) < i:
-                    return
-                try:
-                    if loader is None:
-                        loader = FeedLoader(spec, store.tables[spec.table], parsed.records[spec.file_name], run_id, load)
-                    p.rows_loaded = loader.load(p.path, p.loaded_at)
-                except Exception as e:
-                    p.status, p.rows_loaded, p.error = FAILED, 0, f"{type(e).__name__}: {e}"[:2000]
-                    broken.append(i)
-
-        # Files of one table load in order, each seeing the rows of the ones
-        # before; different tables are independent, so they are written
-        # concurrently as separate Spark jobs.
+            if any(p.file_name == spec.file_name and p.status == SUCCESS for p in plans):
+                table, records = store.tables[spec.table], parsed.records[spec.file_name]
+                loaders[spec.file_name] = FeedLoader(spec, table, records, run_id, load)
+                _load_feed(loaders[spec.file_name], plans, stop_on_failure)
+
+        # Different tables are independent, so they are written concurrently.
         run_all({spec.file_name: (lambda spec=spec: load_feed(spec)) for spec in parsed.specs})
-        if stop_on_failure and broken:
-            for p in plans[min(broken) + 1 :]:
-                load.discard(p.path)
-                p.status, p.rows_loaded = NOT_RUN, None
+        if stop_on_failure:
+            _stop_at_first_failure(plans, loaders)
         result = RunResult(run_id, plans)
         attempted = [p for p in plans if p.status in (SUCCESS, FAILED)]
         if attempted:

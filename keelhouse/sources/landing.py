@@ -96,10 +96,9 @@ def split_records(files: DataFrame) -> DataFrame:
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     # Per-file values are computed before the explode so that they are
     # evaluated once per file, not once per record.
-    per_file = files.select(
-        "path",
-        (~valid | ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2 == 1)).alias("malformed"),
-        F.when(valid | (F.size(records) > 1), records).otherwise(F.array(F.lit(""), F.lit(""))).alias("records"),
+    malformed = ~valid | ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2 == 1)
+    per_file = files.select("path", malformed.alias("malformed"), records.alias("records")).withColumn(
+        "records", F.when(F.col("malformed") & (F.size("records") < 2), F.array(F.lit(""), F.lit(""))).otherwise(F.col("records"))
     )
     exploded = per_file.select(
         "path", "malformed", F.posexplode("records").alias("row_number", "record")

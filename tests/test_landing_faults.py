@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from keelhouse.jobs import ingest as ingest_jobs
 from keelhouse.jobs import landing, reports
 from keelhouse.plans.ingest import RawStore, run_ingest
 from keelhouse.sources.tables import read_table
@@ -49,7 +50,7 @@ def test_only_faulty_files_fail(spark):
 def test_append_that_raises_is_logged_and_stops_the_run(spark, monkeypatch):
     from keelhouse.plans import ingest
 
-    def broken(self, path, loaded_at):
+    def broken(self, files):
         raise OSError("disk full")
 
     monkeypatch.setattr(ingest.FeedLoader, "load", broken)
@@ -98,3 +99,11 @@ def test_checked_scan_reads_quoted_line_breaks_and_refuses_empty_files(spark):
     for content, error in ((b"", ValueError), (HEAD, ValueError), (None, FileNotFoundError)):
         with pytest.raises(error):
             landing.csv_checked_scan(spark, tables(content))
+
+
+def test_header_with_an_open_quote_fails(spark):
+    """A made-up file that holds nothing but a broken header."""
+    landed = [("incoming/a/6/orders.csv", dt.datetime(2025, 1, 1), bytearray(b'order_id,"customer_id,order_date,status\n'))]
+    tables = write_tables(spark, {k: [] for k in clean_history()}, landing=landed)
+    assert [(r.fault, r.row_number) for r in landing.landing_rejects(spark, tables).collect()] == [("unreadable", None)]
+    assert [(r.status, r.rows_loaded) for r in ingest_jobs.ingest_run(spark, tables).collect()] == [("FAILED", 0)]

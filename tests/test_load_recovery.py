@@ -53,7 +53,7 @@ def test_broken_append_is_undone_and_made_up_for(spark, tables):
     }
     smooth, broken = (RawStore.open(spark, new_workspace(spark, "t-broken"), base_dir=tables) for _ in range(2))
     _run(spark, tables, smooth)
-    _run(spark, tables, broken, load_type=ingest._BreaksOnce)
+    _run(spark, tables, broken, load_type=ingest._BreaksOrders)
     assert broken.tables["raw_orders"].read_appended().isEmpty()
     assert [r.error_message for r in broken.log.read().where("status = 'FAILED'").collect()] == ["OSError: the append of orders broke off"]
     _run(spark, tables, broken, 1)

@@ -8,9 +8,9 @@ out once per frequency, and a term's first posting, the most frequent one,
 bounds what the term can add to any document there.
 
 The index is built where the documents are: every task turns the documents it
-reads into strata, so nothing is shuffled.  A search visits the strata of a
-task from the highest bounds down and passes over those that cannot reach the
-k-th best score so far.  The best of all tasks are merged.
+reads into strata, so nothing is shuffled.  A search unpacks a few strata at a
+time, those of short documents first, visits them from the highest bounds down
+and passes over those that cannot reach the k-th best score so far.  The best of all tasks are merged.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from keelhouse.storage import stored
 
 SHARD = 2_000_000  # postings that a task gathers before it writes their strata
 STRATUM_ROWS = 512  # documents in one row of the index; larger strata take several rows
+VISITED = 64  # rows of the index that a task unpacks at once
 BLOCK_TERMS = 16_000  # terms of all queries that are searched for in one pass
 
+_SCHEMA = "m bigint, doc_ids array<bigint>, terms array<bigint>, tfs array<int>, places array<int>"
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -46,6 +48,12 @@ def _length(text: bytes | None) -> int:
     return len((text or b"").translate(_TERM_BYTES).split())
 
 
+def _small_lists(parts: list[np.ndarray]) -> pa.Array:
+    """An Arrow array of lists of 32-bit numbers."""
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32, copy=False)))
+
+
 def _strata(documents: int, occurrences: int):
     """Turn rows (doc_id, text) into rows of the index."""
 
@@ -59,12 +67,13 @@ def _strata(documents: int, occurrences: int):
         for start, end in zip(cuts, [*cuts[1:], len(held)], strict=True):
             own = held[start:end]
             terms, tfs = (np.concatenate([d[c] for d in own]) for c in (2, 3))
-            places = np.repeat(np.arange(len(own)), [len(d[2]) for d in own])
+            places = np.repeat(np.arange(len(own), dtype=np.int32), [len(d[2]) for d in own])
             order = np.lexsort((-tfs, terms))
-            for column, values in zip(columns, (np.array([d[1] for d in own]), terms[order], tfs[order], places[order]), strict=True):
-                column.append(values.astype(np.int64, copy=False))
+            for column, values in zip(columns, (np.array([d[1] for d in own], np.int64), terms[order], tfs[order], places[order]), strict=True):
+                column.append(values)
         lengths = pa.array([held[i][0] for i in cuts], pa.int64())
-        return pa.RecordBatch.from_arrays([lengths, *map(list_array, columns)], names=["m", "doc_ids", "terms", "tfs", "places"])
+        lists = [*map(list_array, columns[:2]), *map(_small_lists, columns[2:])]
+        return pa.RecordBatch.from_arrays([lengths, *lists], names=["m", "doc_ids", "terms", "tfs", "places"])
 
     def make(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -73,7 +82,7 @@ def _strata(documents: int, occurrences: int):
                 found = terms_of(text.as_py())
                 if len(found):
                     terms, tfs = np.unique(found, return_counts=True)
-                    held.append((50 + 50 * len(found) * documents // occurrences, doc_id, terms, tfs))
+                    held.append((50 + 50 * len(found) * documents // occurrences, doc_id, terms, tfs.astype(np.int32)))
                     size += len(terms)
                 if size >= SHARD:
                     yield rows_of(held)
@@ -107,9 +116,8 @@ class LengthIndex:
         own = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
         lengths = map_text(own, "n bigint", lambda texts: [[_length(t) for t in texts]])
         documents, occurrences = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-        schema = "m bigint, doc_ids array<bigint>, terms array<bigint>, tfs array<bigint>, places array<bigint>"
         texts = own.select("doc_id", F.col("text").cast("binary").alias("text"))
-        return cls(stored(texts.mapInArrow(_strata(documents, max(1, occurrences)), schema), "strata"), documents)
+        return cls(stored(texts.mapInArrow(_strata(documents, max(1, occurrences)), _SCHEMA), "strata"), documents)
 
     def _holders(self, terms: np.ndarray) -> np.ndarray:
         """How many documents hold each of `terms` (sorted)."""
@@ -167,7 +175,7 @@ class _Stratum:
     """The postings of one row of the index that queries ask for."""
 
     def __init__(self, m: int, doc_ids: np.ndarray, tfs: np.ndarray, places: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        kinds, kind = np.unique(tfs, return_inverse=True)
+        kinds, kind = np.unique(tfs.astype(np.int64), return_inverse=True)
         impacts = 1_000_000_000 * kinds // (1000 * kinds + 20 * m)
         self.doc_ids, self.places, self.terms = doc_ids, places, terms
         self.gains = weights[terms] * impacts[kind]
@@ -191,9 +199,9 @@ def _search(item_ids: list[int | None], of_items: list[np.ndarray], terms: np.nd
     def visit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, scores = ([np.empty(0, np.int64)] * len(of_items) for _ in range(2))
         least = np.ones(len(of_items), np.int64)  # the score a document needs to enter a result
-        for part in parts:
+        for part, start in ((part, start) for part in parts for start in range(0, len(part), VISITED)):
             strata = []
-            for row in range(len(part)):
+            for row in range(start, min(start + VISITED, len(part))):
                 doc_ids, its, tfs, places = (part[c][row].values.to_numpy() for c in ("doc_ids", "terms", "tfs", "places"))
                 hits, at = _found(terms, its)
                 if len(hits):

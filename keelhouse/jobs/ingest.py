@@ -1,7 +1,8 @@
 """Jobs that load landing files into RAW, and their parts on their own.
 
-Loads never touch the input folder: RAW history there is read in place
-and appends go to a fresh workspace, so a job can be rerun at will.
+Loads never touch the input folder: RAW history there is read in place.
+Appends go to a fresh workspace, so a job can be rerun at will, or to a lasting
+folder that the caller names.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ RUN_CLOCK = dt.datetime(2026, 1, 2, 3, 0, 0)
 RUN_ID = "run_20260102_030000_5e7a1c9d"
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, RawStore]:
-    store = RawStore.open(spark, workspace(spark, "ingest"), base_dir=tables_dir)
+def _inputs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame, RawStore]:
+    store = RawStore.open(spark, folder or workspace(spark, "ingest"), base_dir=tables_dir)
     return (
         read_table(spark, tables_dir, "landing_files"),
         read_table(spark, tables_dir, "feed_registry"),
@@ -47,9 +48,13 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     )
 
 
-def ingest_run(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, clock: dt.datetime = RUN_CLOCK) -> DataFrame:
-    """Load every registered landing file not loaded before; one row per file."""
-    landing_files, registry, store = _inputs(spark, tables_dir)
+def ingest_run(
+    spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, clock: dt.datetime = RUN_CLOCK, folder: str | None = None
+) -> DataFrame:
+    """Load every registered landing file not loaded before; one row per file.
+
+    Appends go below `folder`, where the next run finds them; by default to a new one."""
+    landing_files, registry, store = _inputs(spark, tables_dir, folder)
     return run_ingest(spark, landing_files, registry, store, run_id, clock).to_frame(spark)
 
 

@@ -94,7 +94,9 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     windows = texts.mapInArrow(_windows(window), f"doc_id {id_type}, row_key bigint, hash bigint, start int")
     windows = stored(windows, "windows")
 
+    # Stored on its own, so that Spark can split the join below where many documents share a passage.
     known = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    known = stored(known, "known_windows")
     repeats = windows.join(known, "hash").where("doc_id > first_id").groupBy("row_key").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     copies = placed.where("copy").select("row_key", F.lit(True).alias("copy"))
     found = profiles.select("doc_id", "row_key", "n_words").join(copies, "row_key", "left").join(repeats, "row_key", "left")

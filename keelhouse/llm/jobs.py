@@ -146,9 +146,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
-def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All secrets in all documents, scanned once per distinct text."""
-    found = secret_scan.SecretLedger(spark, new_workspace(spark, "ledger")).scan(table(spark, tables_dir, "documents"))
+def secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """All secrets in all documents, scanned once per distinct text.
+
+    With the `ledger` folder of earlier scans only new texts are scanned."""
+    found = secret_scan.SecretLedger(spark, ledger or new_workspace(spark, "ledger")).scan(table(spark, tables_dir, "documents"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint")
     return found.select(
         "doc_id",

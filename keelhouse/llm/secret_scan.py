@@ -106,7 +106,8 @@ class SecretLedger:
         text = F.coalesce(F.col("text"), F.lit(""))
         blobs = docs.select("doc_id", row_key().alias("row_key"), F.sha2(text, 256).alias("blob"), text.alias("text"))
         known = self.read().where(F.col("rules") == version)
-        fresh = blobs.select("blob", "text").join(known.select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+        # Duplicates go first: of a text with many copies, each task then sends one.
+        fresh = blobs.select("blob", "text").dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
         fresh.select("blob", F.lit(version).alias("rules"), find_secrets(F.col("text"), rules).alias("spans")).write.mode("append").parquet(self.path)
         found = self.read().where((F.col("rules") == version) & (F.size("spans") > 0)).groupBy("blob").agg(F.first("spans").alias("spans"))
         none = F.array().cast("array<struct<start:int,kind:int,end:int>>")

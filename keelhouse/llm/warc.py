@@ -25,6 +25,7 @@ from keelhouse.storage import stored
 
 LEAST_SHARED = 100  # bytes; smaller payloads are always stored
 ARCHIVE_BYTES = 1 << 30
+TASK_BYTES = 128 << 20  # archived bytes that one task reads, at most about
 GAP_BYTES, READ_BYTES = 64 << 10, 16 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -35,7 +36,12 @@ def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system of a Hadoop-style URI, and the path in it."""
     if uri.startswith("/"):
         return pyarrow.fs.LocalFileSystem(), uri
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(uri))
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop-style URI as Arrow spells it."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", uri))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -155,6 +161,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 names = [c.split()[0] for c in columns.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], names=names)
 
-    ordered = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Spark knows the size of the index only, so the number of tasks follows from that of the records.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    ordered = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, columns)
 

@@ -8,13 +8,15 @@ scores are first summed over essential terms only; non-essential terms are
 looked up just for candidates that could still reach the k-th best score.
 The best of all shards are merged.
 
-Queries grow with the corpus, so neither side is broadcast: shards meet
-blocks of queries.
+Queries grow with the corpus, so they are taken in blocks of bounded size.  For
+each block the tasks read the candidates where they are; nothing but the best
+matches is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql.window import Window
 
 from keelhouse.storage import stored
 
-BLOCK = 2048  # queries; a shard is one Arrow batch of candidates
+BLOCK = 16_384  # queries of one pass; a shard is one Arrow batch of candidates
 
 
 def quantised(vectors: DataFrame, factor: int = 256, vector: str = "embedding") -> DataFrame:
@@ -37,16 +39,6 @@ def quantised(vectors: DataFrame, factor: int = 256, vector: str = "embedding")
     )
 
 
-def _packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and vector width: ids and terms as bytes."""
-    for part in parts:
-        widths = np.diff(part["terms"].offsets.to_numpy())
-        for width in np.unique(widths):
-            own = part.filter(pa.array(widths == width))
-            blobs = (own["vec_id"].to_numpy().astype(np.int64), own["terms"].flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([int(width)], pa.int32()), *(pa.array([b.tobytes()], pa.binary()) for b in blobs)], names=["width", "ids", "terms"])
-
-
 def best_of_shard(query: np.ndarray, own_id: int, ids: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the shard's k best for one query, ties to smaller ids.
 
@@ -66,20 +58,23 @@ def best_of_shard(query: np.ndarray, own_id: int, ids: np.ndarray, terms: np.nda
     return ids[able][top], exact[top]
 
 
-def _search(k: int):
+def _search(query_ids: np.ndarray, query_terms: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
+    """`query_terms` has, by width, the numbers of the queries and their terms as rows."""
+
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for row in part.to_pylist():
-                width = row["width"]
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                terms = np.frombuffer(row["terms"], np.int64).reshape(len(ids), width).T
-                queries = np.frombuffer(row["query_terms"], np.int64).reshape(len(query_ids), width)
-                largest = max(1, int(np.abs(terms).max(initial=0))) * max(1, int(np.abs(queries).max(initial=0))) * max(1, width)
+            widths = np.diff(part["terms"].offsets.to_numpy())
+            for width in np.intersect1d(widths, list(query_terms)):
+                own = part.filter(pa.array(widths == width))
+                ids = own["vec_id"].to_numpy().astype(np.int64)
+                terms = own["terms"].flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(ids), width).T
+                numbers, queries = query_terms[int(width)]
+                largest = max(1, int(np.abs(terms).max(initial=0))) * max(1, int(np.abs(queries).max(initial=0))) * max(1, int(width))
                 kind = np.float64 if largest < 2**53 else np.int64  # floating-point products are exact up to there
-                terms, queries = np.ascontiguousarray(terms, dtype=kind), queries.astype(kind)
+                terms = np.ascontiguousarray(terms, dtype=kind)
                 low, high = terms.min(axis=1), terms.max(axis=1)
-                found = [best_of_shard(q, i, ids, terms, low, high, k) for i, q in zip(query_ids, queries, strict=True)]
-                owners = np.repeat(query_ids, [len(f[0]) for f in found])
+                found = [best_of_shard(q, i, ids, terms, low, high, k) for i, q in zip(query_ids[numbers], queries.astype(kind), strict=True)]
+                owners = np.repeat(query_ids[numbers], [len(f[0]) for f in found])
                 columns = [owners, np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
@@ -93,15 +88,20 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     query_id, rank (from 1), vec_id and score; ties go to the smaller id.
     Candidates that share the query's id are its own and are left out, as
     are those with another number of terms.  Of queries that share an id,
-    the one with the smallest terms counts.
+    the one with the smallest terms counts.  Empty tables give no rows.
     """
     asked = stored(queries.groupBy("vec_id").agg(F.min("terms").alias("terms")), "queries")
-    blocks = max(1, -(-asked.count() // BLOCK))
-    packing = "width int, ids binary, terms binary"
-    dealt = asked.repartition(blocks).mapInArrow(_packed, packing).toDF("width", "query_ids", "query_terms")
-    dealt = stored(dealt.withColumn("block", F.monotonically_increasing_id()), "query_blocks")
-    numbers = [r["block"] for r in dealt.select("block").collect()]
-    shards = candidates.mapInArrow(_packed, packing).withColumn("block", F.explode(F.array(*(F.lit(n) for n in numbers)).cast("array<bigint>")))
-    found = shards.join(dealt, ["block", "width"]).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    blocks = -(-asked.count() // BLOCK)
+    known = stored(candidates.select("vec_id", "terms"), "candidates")
+    found = [known.sparkSession.createDataFrame([], schema)]
+    for block in range(blocks):
+        rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
+        by_width: dict[int, list[int]] = {}
+        for number, row in enumerate(rows):
+            by_width.setdefault(len(row["terms"]), []).append(number)
+        terms = {width: (np.array(own), np.array([rows[n]["terms"] for n in own], np.int64).reshape(len(own), width)) for width, own in by_width.items()}
+        found.append(stored(known.mapInArrow(_search(np.array([r["vec_id"] for r in rows], np.int64), terms, k), schema), "found"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -43,5 +43,9 @@ def main(arguments: list[str] | None = None) -> int:
     return 0 if run(build_session(), options.command, options.tables, options.warehouse, now) else 1
 
 
-if __name__ == "__main__":
+def command() -> None:
     sys.exit(main())
+
+
+if __name__ == "__main__":
+    command()

@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keelhouse.llm.tables import list_array
 from keelhouse.llm.words import mix, word_hashes
 from keelhouse.storage import stored
 

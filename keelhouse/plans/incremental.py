@@ -18,7 +18,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.functions.text import ntz_literal
@@ -62,15 +62,23 @@ def changed_fact_rows(
     return high_water_filter(source, mark)
 
 
-# Hash buckets of the stored incremental fact: a merge rewrites only the
-# buckets its delta touches.  Raise for larger facts (each bucket should
-# stay a few hundred MB).
-FACT_BUCKETS = 16
+def date_bucket(column: str, period: str) -> Column:
+    """Number of a row's month (202406) or day (20240630); 0 without a date."""
+    if period not in ("month", "day"):
+        raise ValueError(f"period must be 'month' or 'day', not {period!r}")
+    date = F.col(column)
+    month = F.year(date) * 100 + F.month(date)
+    return F.coalesce(month if period == "month" else month * 100 + F.dayofmonth(date), F.lit(0))
 
 
-def incremental_table(spark, path: str, buckets: int = FACT_BUCKETS) -> BucketedTable:
-    """Storage of an incremental fact at `path`, bucketed by order item."""
-    return BucketedTable(spark, path, retail.ORDER_ITEM_KEY, buckets, FACT_SALES_STAMPED)
+def incremental_table(spark: SparkSession, path: str, period: str = "month") -> BucketedTable:
+    """Storage of an incremental fact at `path`, split by order date.
+
+    New and changed sales mostly have recent dates, so a merge rewrites few
+    periods however long the history is.  Take "day" once a month of sales is
+    too much to rewrite in each run.
+    """
+    return BucketedTable(spark, path, date_bucket("order_date", period), FACT_SALES_STAMPED)
 
 
 @dataclass
@@ -137,13 +145,13 @@ class IncrementalFact:
             )
 
         if isinstance(self.table, BucketedTable):
-            # Only the buckets the delta touches are read and rewritten.  The
-            # delta is kept for its two uses (which buckets, then the merge);
+            # Only the periods that the delta's items are in, or were in before,
+            # are rewritten.  The delta is kept to find them and then to merge;
             # a lost block is recomputed from its unchanged inputs.
             delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 wrote = self.table.upsert(
-                    delta, lambda old, d: merge_upsert(old, flagged_delta(old).drop("_hit"), key)
+                    delta, lambda old, d: merge_upsert(old, flagged_delta(old).drop("_hit"), key), key
                 )
             finally:
                 delta.unpersist()
@@ -167,7 +175,7 @@ class IncrementalFact:
         if first or not self.table.exists():
             self.table.replace(rows)
         elif isinstance(self.table, BucketedTable):
-            self.table.upsert(rows, lambda old, d: merge_upsert(old, d, key))
+            self.table.upsert(rows, lambda old, d: merge_upsert(old, d, key), key)
         else:
             self.table.replace(merge_upsert(self.table.read(), rows, key))
         self._rows = None

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.keelhouse.warehouse.dir"
@@ -243,10 +244,16 @@ class VersionedTable:
         return target
 
 
+def hash_bucket(key: str, buckets: int) -> Column:
+    """Bucket number of a row by the hash of its key."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 class BucketedTable:
-    """Keyed Parquet table split into hash buckets, merged bucket by bucket.
+    """Parquet table split into numbered buckets, merged bucket by bucket.
 
-    Rows live under `v=<version>/_bucket=<b>/`.  A merge rewrites only the
+    `bucket` gives a row's number, for example by the hash of its key or by its
+    month.  Rows live under `v=<version>/_bucket=<b>/`.  A merge rewrites only the
     buckets its delta touches, as a new version holding just those
     buckets; readers take, for every bucket, its newest committed version.
     A version counts only once its commit marker `_commits/v=<version>`
@@ -254,17 +261,15 @@ class BucketedTable:
     part-way is never visible and readers see whole merges only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, schema: StructType | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket: Column, schema: StructType) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
+        self.bucket = bucket
         self.schema = schema
 
-    def bucket_of(self, df: DataFrame):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that `rows` fall into."""
+        return {r[0] for r in rows.select(self.bucket.alias("b")).distinct().collect()}
 
     def _committed(self) -> list[int]:
         return sorted(int(v[2:]) for v in list_dirs(self.spark, f"{self.path}/_commits") if v.startswith("v="))
@@ -272,25 +277,18 @@ class BucketedTable:
     def exists(self) -> bool:
         return bool(self._committed())
 
-    def _bucket_paths(self, only: set[int] | None = None) -> dict[int, str]:
-        """Newest committed folder of every bucket (restricted to `only`)."""
-        latest: dict[int, str] = {}
-        for v in self._committed():
-            folder = f"{self.path}/v={v:08d}"
-            for b in list_dirs(self.spark, folder):
-                if b.startswith("_bucket="):
-                    n = int(b.split("=", 1)[1])
-                    if only is None or n in only:
-                        latest[n] = f"{folder}/{b}"
-        return latest
+    def _buckets_in(self, version: int) -> set[int]:
+        names = list_dirs(self.spark, f"{self.path}/v={version:08d}")
+        return {int(n.split("=", 1)[1]) for n in names if n.startswith("_bucket=")}
+
+    def _bucket_paths(self) -> dict[int, str]:
+        """Newest committed folder of every bucket."""
+        return {b: f"{self.path}/v={v:08d}/_bucket={b}" for v in self._committed() for b in self._buckets_in(v)}
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -301,36 +299,40 @@ class BucketedTable:
         written = [int(v[2:]) for v in list_dirs(self.spark, self.path) if v.startswith("v=")]
         return max([0, *written, *self._committed()]) + 1
 
-    def _write_version(self, df: DataFrame) -> None:
-        from pyspark.sql import functions as F
-
+    def _write_version(self, df: DataFrame, instead_of: set[int]) -> None:
+        """Store `df` in place of all rows of the buckets `instead_of`."""
         v = self._next_version()
         cols = df.columns
-        df.withColumn("_bucket", self.bucket_of(df)).hint("rebalance", "_bucket").select(
+        df.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket").select(
             *cols, "_bucket"
         ).write.partitionBy("_bucket").parquet(f"{self.path}/v={v:08d}")
-        fs, marker = _fs_path(self.spark, f"{self.path}/_commits/v={v:08d}")
-        fs.mkdirs(marker)
+        # A bucket that lost its last row gets an empty folder, which hides its older rows.
+        for b in instead_of - self._buckets_in(v):
+            _make_dir(self.spark, f"{self.path}/v={v:08d}/_bucket={b}")
+        _make_dir(self.spark, f"{self.path}/_commits/v={v:08d}")
 
     def replace(self, df: DataFrame) -> None:
         """Write every bucket anew (a full rebuild) as one committed version."""
-        self._write_version(df)
+        self._write_version(df, set(self._bucket_paths()))
 
     def touched_rows(self, buckets: set[int]) -> DataFrame:
         """Current rows of the given buckets only (other buckets are not read)."""
-        return self._read_paths(sorted(self._bucket_paths(buckets).values()))
+        return self._read_paths(sorted(p for b, p in self._bucket_paths().items() if b in buckets))
 
-    def upsert(self, delta: DataFrame, merge) -> bool:
+    def upsert(self, delta: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str | None = None) -> bool:
         """Merge `delta` into the buckets it touches: `merge(old_rows, delta)`
         returns the new rows of those buckets.
 
-        The touched bucket numbers (at most `buckets` integers) are the only
-        values brought to the driver.  Returns False when `delta` is empty
+        Name the `key` if a row can change its bucket: the buckets that hold the
+        earlier rows of the delta's keys are then rewritten too.  Finding them reads
+        the key and the columns of the bucket number, nothing else.  Only bucket
+        numbers are brought to the driver.  Returns False when `delta` is empty
         and nothing was written.
         """
-        touched = {r[0] for r in delta.select(self.bucket_of(delta).alias("b")).distinct().collect()}
+        touched = self.buckets_of(delta)
         if not touched:
             return False
-        old = self.touched_rows(touched)
-        self._write_version(merge(old, delta).select(*delta.columns))
+        if key is not None:
+            touched |= self.buckets_of(self.read().join(delta.select(key).distinct(), key, "left_semi"))
+        self._write_version(merge(self.touched_rows(touched), delta).select(*delta.columns), touched)
         return True

@@ -41,7 +41,7 @@ def test_full_refresh_then_merge_changes_nothing(spark, sf001, layout):
     items = read_raw(spark, sf001, "raw_order_items")
     orders = read_raw(spark, sf001, "raw_orders")
     path = new_workspace(spark, "t") + "/f"
-    table = VersionedTable(spark, path) if layout == "versioned" else incremental_table(spark, path, 4)
+    table = VersionedTable(spark, path) if layout == "versioned" else incremental_table(spark, path)
     fact = IncrementalFact(table)
     fact.full_refresh(items, orders)
     before = rows_of(fact.read())
@@ -50,7 +50,7 @@ def test_full_refresh_then_merge_changes_nothing(spark, sf001, layout):
     assert rows_of(fact.read()) == before
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd):
+def test_merge_of_one_item_rewrites_one_day(spark, odd):
     import datetime as dt
 
     from keelhouse.plans.incremental import IncrementalFact, incremental_table
@@ -59,7 +59,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, odd):
 
     items = read_raw(spark, odd, "raw_order_items")
     orders = read_raw(spark, odd, "raw_orders")
-    bucketed = incremental_table(spark, new_workspace(spark, "t-b") + "/f", 64)
+    bucketed = incremental_table(spark, new_workspace(spark, "t-b") + "/f", "day")
     plain = IncrementalFact(VersionedTable(spark, new_workspace(spark, "t-v") + "/f"))
     fact = IncrementalFact(bucketed)
     for f in (fact, plain):

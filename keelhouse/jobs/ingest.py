@@ -31,7 +31,7 @@ from keelhouse.jobs.landing import clean_file_records, feed_records
 from keelhouse.sources import landing
 from keelhouse.sources.feeds import FeedSpec, feed_specs, spec_for
 from keelhouse.sources.tables import read_raw, read_table
-from keelhouse.storage import Load
+from keelhouse.storage import Load, finish_loads
 
 # Wall-clock time of the scheduled run the load jobs reproduce.
 RUN_CLOCK = dt.datetime(2026, 1, 2, 3, 0, 0)
@@ -40,7 +40,7 @@ RUN_ID = "run_20260102_030000_5e7a1c9d"
 
 
 def _inputs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame, RawStore]:
-    store = RawStore.open(spark, folder or workspace(spark, "ingest"), base_dir=tables_dir)
+    store = RawStore.open(spark, folder or workspace(spark, "ingest"), base_dir=tables_dir, recurring=folder is not None)
     return (
         read_table(spark, tables_dir, "landing_files"),
         read_table(spark, tables_dir, "feed_registry"),
@@ -98,12 +98,12 @@ def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CL
             (p for p in parsed.plan(store.log.read().limit(0)) if p.file_name == spec.file_name),
             key=lambda p: p.path,
         )
-        table, load = store.tables[spec.table], Load(spark, store.folder)
+        load = Load(spark, store.folder)
         for p, t in zip(plans, file_stamps(clock, store.newest_load(), len(plans))):
             p.loaded_at = t
         clean = [p for p in plans if p.error is None]
         if clean:
-            FeedLoader(spec, table, parsed.records[spec.file_name], run_id, load).load(clean)
+            FeedLoader(spec, store, parsed.records[spec.file_name], run_id, load).load(clean)
         load.commit()
     finally:
         parsed.release()
@@ -111,7 +111,7 @@ def raw_append(spark: SparkSession, tables_dir: str, clock: dt.datetime = RUN_CL
         [(p.path, p.loaded_at.isoformat(sep=" ")) for p in clean],
         "path string, _stamp string",
     ).withColumn("_ingestion_timestamp", F.col("_stamp").cast("timestamp_ntz"))
-    appended = table.read().where(F.col("_pipeline_run_id") == run_id)
+    appended = store.tables[spec.table].read_appended().where(F.col("_pipeline_run_id") == run_id)
     return appended.join(by_stamp, "_ingestion_timestamp").select(
         "path", "order_id", "customer_id", "order_date", "status"
     )
@@ -123,15 +123,17 @@ def _feed(spark: SparkSession, tables_dir: str, file_name: str) -> tuple[FeedSpe
     return spec, feed_records(spark, tables_dir, spec)
 
 
-def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Each incoming customer record that is new or changed against stored history.
 
-    Every file is compared on its own with the history as stored.
+    Every file is compared on its own with the history as stored, with what earlier
+    runs appended below `folder` if one is given.
     """
     spec, records = _feed(spark, tables_dir, "customers.csv")
     records = clean_file_records(records)
-    raw = read_raw(spark, tables_dir, spec.table)
-    latest = latest_per_key(semi_join_keys(raw, keys_of(records, spec.key), spec.key), spec.key)
+    _, _, store = _inputs(spark, tables_dir, folder)
+    finish_loads(spark, store.folder)
+    latest = store.latest_versions(spec.table, spec.key, keys_of(records, spec.key))
     compared = compare_with_latest(records, latest, spec.key, spec.field_schema)
     return compared.select("path", "row_number", spec.key, change_kind(compared).alias("change")).where(
         F.col("change").isNotNull()

@@ -12,7 +12,8 @@ One run works like this:
    failed cast, after which every later file is NOT_RUN; else loaded.
 3. Write all files of a table in one pass (tables concurrently, as they are
    independent).  The latest stored version of every key the files mention is
-   computed once (a semi join and a window over RAW); the versions that each
+   looked up once (in the kept current versions of a recurring store, else by a
+   semi join and a window over RAW); the versions that each
    file adds follow from it for all files together, as if they were loaded one
    after another.  Only new and changed records are appended, stamped with
    file name, a per-file time later than every earlier load, and the run id.
@@ -41,6 +42,7 @@ from keelhouse.operators.file_changes import new_or_changed_by_file
 from keelhouse.operators.latest import latest_per_key
 from keelhouse.operators.lineage import file_stamps
 from keelhouse.operators.merge import semi_join_keys
+from keelhouse.plans.current_versions import CurrentVersions
 from keelhouse.sources import landing
 from keelhouse.sources.feeds import FeedSpec, feed_specs
 from keelhouse.sources.schemas import INGESTION_LOG, RAW_SCHEMAS
@@ -60,30 +62,40 @@ class RawStore:
     folder: str
     tables: dict[str, AppendTable]
     log: AppendTable
+    current: dict[str, CurrentVersions] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, base_dir: str | None = None) -> RawStore:
+    def open(cls, spark: SparkSession, folder: str, base_dir: str | None = None, recurring: bool = False) -> RawStore:
         """Tables whose appends go under `folder`; `base_dir` holds existing
-        history as `<table>.parquet` (read in place, never copied)."""
+        history as `<table>.parquet` (read in place, never copied).
+
+        A `recurring` store is loaded again and again.  It keeps the current
+        versions of each table, so that a load need not rank all history."""
 
         def table(name, schema):
             base = [f"{base_dir.rstrip('/')}/{name}.parquet"] if base_dir else []
             return AppendTable(spark, schema, f"{folder}/{name}", base)
 
-        return cls(
-            folder,
-            {n: table(n, s) for n, s in RAW_SCHEMAS.items()},
-            table("ingestion_file_log", INGESTION_LOG),
-        )
+        tables = {n: table(n, s) for n, s in RAW_SCHEMAS.items()}
+        # The business key is the first column of every RAW table.
+        current = {n: CurrentVersions(t, t.schema.fieldNames()[0], f"{folder}/current_versions/{n}") for n, t in tables.items()}
+        return cls(folder, tables, table("ingestion_file_log", INGESTION_LOG), current if recurring else {})
 
     def newest_load(self) -> dt.datetime | None:
         """Newest load time anywhere in RAW or the log."""
-        parts = [t.read().select(F.col("_ingestion_timestamp").alias("t")) for t in self.tables.values()]
+        parts = [t.read().select(F.col("_ingestion_timestamp").alias("t")) for n, t in self.tables.items() if n not in self.current]
         parts.append(self.log.read().select(F.col("ingestion_timestamp").alias("t")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.agg(F.max("t")).first()[0]
+        times = [reduce(DataFrame.unionByName, parts).agg(F.max("t")).first()[0]]
+        times += [kept.newest_load() for kept in self.current.values()]
+        return max((t for t in times if t is not None), default=None)
+
+    def latest_versions(self, table: str, key: str, keys: DataFrame) -> DataFrame:
+        """The newest stored version of each of `keys` (one column)."""
+        kept = self.current.get(table)
+        if kept is None or kept.key != key:
+            return latest_per_key(semi_join_keys(self.tables[table].read(), keys, key), key)
+        kept.catch_up()
+        return kept.of(keys)
 
 
 @dataclass
@@ -202,15 +214,14 @@ def decide(plans: list[FilePlan], stop_on_failure: bool = True) -> None:
 class FeedLoader:
     """Writes files of one feed in load order against the latest stored versions.
 
-    The latest version of every key the landing files mention is computed
-    once from history and stored.  Each call of `load` takes any number of files
+    The latest version of every key the landing files mention is looked up
+    once and stored.  Each call of `load` takes any number of files
     and sees what earlier calls wrote.
     """
 
-    def __init__(self, spec: FeedSpec, table: AppendTable, records: DataFrame, run_id: str, into: Load) -> None:
+    def __init__(self, spec: FeedSpec, store: RawStore, records: DataFrame, run_id: str, into: Load) -> None:
         self.spec, self.records, self.run_id, self.into = spec, records, run_id, into
-        keys = keys_of(records, spec.key)
-        self.latest = stored(latest_per_key(semi_join_keys(table.read(), keys, spec.key), spec.key), "latest")
+        self.latest = stored(store.latest_versions(spec.table, spec.key, keys_of(records, spec.key)), "latest")
         self.written: list[DataFrame] = []
 
     def _latest(self) -> DataFrame:
@@ -338,8 +349,7 @@ def run_ingest(
 
         def load_feed(spec: FeedSpec) -> None:
             if any(p.file_name == spec.file_name and p.status == SUCCESS for p in plans):
-                table, records = store.tables[spec.table], parsed.records[spec.file_name]
-                loaders[spec.file_name] = FeedLoader(spec, table, records, run_id, load)
+                loaders[spec.file_name] = FeedLoader(spec, store, parsed.records[spec.file_name], run_id, load)
                 _load_feed(loaders[spec.file_name], plans, stop_on_failure)
 
         # Different tables are independent, so they are written concurrently.

@@ -31,6 +31,8 @@ from keelhouse.storage import stored
 
 SHARD = 2_000_000  # postings that a task gathers before it writes their strata
 STRATUM_ROWS = 512  # documents in one row of the index; larger strata take several rows
+STRATUM_POSTINGS = 16_384  # postings in one row of the index, unless a single document has more
+ROW_GROUP = 8 << 20  # bytes of the index that a task reads from a file at once
 VISITED = 64  # rows of the index that a task unpacks at once
 BLOCK_TERMS = 16_000  # terms of all queries that are searched for in one pass
 
@@ -59,10 +61,12 @@ def _strata(documents: int, occurrences: int):
 
     def rows_of(held: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         held.sort(key=lambda d: d[0])
-        cuts = [0]
+        cuts, postings = [0], len(held[0][2])
         for i in range(1, len(held)):
-            if held[i][0] != held[i - 1][0] or i - cuts[-1] == STRATUM_ROWS:
+            postings += len(held[i][2])
+            if held[i][0] != held[i - 1][0] or i - cuts[-1] == STRATUM_ROWS or postings > STRATUM_POSTINGS:
                 cuts.append(i)
+                postings = len(held[i][2])
         columns: list[list[np.ndarray]] = [[], [], [], []]
         for start, end in zip(cuts, [*cuts[1:], len(held)], strict=True):
             own = held[start:end]
@@ -117,7 +121,7 @@ class LengthIndex:
         lengths = map_text(own, "n bigint", lambda texts: [[_length(t) for t in texts]])
         documents, occurrences = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
         texts = own.select("doc_id", F.col("text").cast("binary").alias("text"))
-        return cls(stored(texts.mapInArrow(_strata(documents, max(1, occurrences)), _SCHEMA), "strata"), documents)
+        return cls(stored(texts.mapInArrow(_strata(documents, max(1, occurrences)), _SCHEMA), "strata", ROW_GROUP), documents)
 
     def _holders(self, terms: np.ndarray) -> np.ndarray:
         """How many documents hold each of `terms` (sorted)."""

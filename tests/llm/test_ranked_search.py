@@ -6,8 +6,11 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keelhouse.llm import ranked_search
 
@@ -65,3 +68,14 @@ def test_empty_tables(spark, docs):
     assert ranked_search.LengthIndex.build(nothing).search(items).isEmpty()
     index = ranked_search.LengthIndex.build(spark.createDataFrame(docs[:9], "doc_id bigint, text string"))
     assert index.search(items.limit(0)).isEmpty()
+
+
+def test_index_is_read_in_small_pieces(spark, monkeypatch):
+    """However much text a task indexes, its file is read a small part at a time."""
+    monkeypatch.setattr(ranked_search, "ROW_GROUP", 1 << 20)
+    monkeypatch.setattr(ranked_search, "STRATUM_POSTINGS", 1000)
+    words = F.expr("concat_ws(' ', transform(sequence(1, 300), i -> concat('w', id * 300 + i)))")
+    index = ranked_search.LengthIndex.build(spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), words.alias("text")))
+    (file,) = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in index.strata.inputFiles()]
+    assert max(file.row_group(i).total_byte_size for i in range(file.num_row_groups)) < 3 << 20
+    assert index.strata.agg(F.max(F.size("terms"))).first()[0] <= 1000

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import rows_of
+from keelhouse.jobs import incremental
 from keelhouse.operators.merge import merge_upsert
 from keelhouse.plans.incremental import IncrementalFact, incremental_table
 from keelhouse.sources.schemas import FACT_SALES_STAMPED, RAW_ORDER_ITEMS, RAW_ORDERS
@@ -87,3 +88,17 @@ def test_broken_merge_stays_invisible(spark):
 def test_unknown_period_is_refused(spark):
     with pytest.raises(ValueError, match="period"):
         incremental_table(spark, "unused", "week")
+
+
+def test_backfill_keeps_one_copy_of_each_period(spark, monkeypatch):
+    tables, folder = new_workspace(spark, "t-tables"), new_workspace(spark, "t-replay")
+    history = _history(spark, ITEMS + [(1, 10, 3), (5, 20, 4)], ORDERS + [(10, MAY, 2), (20, FEB, 3)])
+    for name, rows in zip(("raw_order_items", "raw_orders"), history, strict=True):
+        rows.write.parquet(f"{tables}/{name}.parquet")
+    monkeypatch.setattr(incremental, "workspace", lambda spark, label: folder)
+    runs = incremental.replay_runs(spark, tables).orderBy("cut").collect()
+    assert [(r.merged_rows, r.inserted_rows, r.target_rows) for r in runs] == [(5, 5, 5), (1, 0, 5), (4, 1, 6), (1, 1, 7)]
+    path = f"{folder}/fact_sales_incremental"
+    periods = [p for v in list_dirs(spark, path) if v.startswith("v=") for p in list_dirs(spark, f"{path}/{v}") if p.startswith("_bucket=")]
+    assert len(periods) == len(set(periods))
+    assert incremental_table(spark, path).read().count() == 7

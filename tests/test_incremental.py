@@ -26,12 +26,22 @@ def test_incremental_matches_sql(spark, request, which, name):
     assert_same_rows(JOBS[name](spark, tables_dir), tables_dir, sql_statement(name))
 
 
-def test_pruned_filter_equals_full_filter(spark, odd):
+def test_pruned_filter_equals_full_filter(spark, odd, monkeypatch):
+    monkeypatch.setattr("keelhouse.plans.incremental.PRUNED_ROWS", 0)
+    monkeypatch.setattr("keelhouse.plans.incremental.PRUNED_SHARE", 1)
     pruned = incremental.high_water_filter_rows(spark, odd)
     full = incremental.high_water_filter_full(spark, odd)
     assert rows_of(pruned) == rows_of(full)
 
 
+def test_history_with_many_new_rows_is_ranked_at_once(spark, odd):
+    changed = incremental.high_water_filter_rows(spark, odd)
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
+    ranked = [line for line in plan.splitlines() if "Window" in line]
+    assert ranked and not any("_source_file" in line for line in ranked)
+
+
 @pytest.mark.parametrize("layout", ["versioned", "bucketed"])
 def test_full_refresh_then_merge_changes_nothing(spark, sf001, layout):
     from keelhouse.plans.incremental import IncrementalFact, incremental_table

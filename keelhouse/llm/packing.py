@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,21 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from keelhouse.storage import stored
 
-_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,!*&$%#]+)")
-_known: dict[str, dict[bytes, bytes]] = {}
-_KNOWN_WORDS = 1_000_000
+# Letters whose lower-case form is a letter too, whatever stands beside them, and marks.
+_LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,!*&$%#]*)")
+_tokenizers: dict[str, WordTokenizer] = {}
+_KNOWN_WORDS = 300_000
+_SEEN = 1 << 21
+_TEXTS = 1000
 
 
 class WordTokenizer:
     """Token ids of texts, for a tokenizer that splits at white space.
 
-    Such a tokenizer treats each word alone, so every distinct word is
-    encoded once and a text's ids are joined from those of its words.  Ids
-    are little-endian unsigned 32-bit integers.
+    Such a tokenizer treats each word alone, so a text's ids are joined from
+    those of its words.  Most distinct words of a corpus come up once, so only
+    those that come up again are kept.  Ids are little-endian unsigned 32-bit
+    integers.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,42 +49,83 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known = _known.setdefault(path, {})
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.of_letters = Tokenizer(self.tokenizer.model)  # for words in lower case, which need no normalizing
+        self.of_letters.pre_tokenizer = self.tokenizer.pre_tokenizer
+        self.known: dict[bytes, bytes] = {}
+        self.seen = bytearray(_SEEN)
+        # Tokens that end a word, if the tokenizer marks them.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, path: str) -> WordTokenizer:
+        """The tokenizer of this process for `path`, with the words it knows."""
+        if path not in _tokenizers:
+            _tokenizers[path] = cls(path)
+        return _tokenizers[path]
+
+    def _encode(self, words: list[str], letters: bool = False) -> list[bytes]:
+        tokenizer = self.of_letters if letters else self.tokenizer
+        encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters many at a time and cut the ids where a word ends."""
+        found = []
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups], letters=True), strict=True):
+            ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            if len(ends) == len(group):
+                found += [ids[start:end] for start, end in zip([0, *ends], ends)]
+            else:
+                found += self._encode(group)
+        return found
+
     def learn(self, words: set[bytes]) -> None:
-        """Encode new words.  ASCII letters and the marks after them are encoded
-        apart; other letters can change with what follows them."""
-        known = self.known
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-        parts = {}
+        """Encode new words.  Letters and the marks after them are encoded apart;
+        some letters can change with what follows them, so their words stay whole."""
+        known, parts, ids, letters, others = self.known, {}, {"": b""}, set(), set()
         for word in words:
             text = word.decode()
-            split = _WORD_AND_MARKS.fullmatch(text)
-            stem, marks = split.groups() if split else (text, "")
-            if stem.isascii() and stem.isalpha():
+            split = _LETTERS_AND_MARKS.fullmatch(text)
+            stem, marks = split.groups() if split else ("", text)
+            if stem:
                 stem = stem.lower()
-            parts[word] = (stem.encode(), marks.encode())
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
-        known.update(zip(new, self._encode([p.decode() for p in new]), strict=True))
-        for word, (stem, marks) in parts.items():
-            known[word] = known[stem] + (known[marks] if marks else b"")
-
-    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 500):
-            split = [t.split() for t in texts[at : at + 500]]
-            new = set().union(*split).difference(self.known)
-            if new:
-                self.learn(new)
-                if not all(w in self.known for t in split for w in t):
-                    self.learn({w for t in split for w in t})
-            get = self.known.__getitem__
-            for words in split:
-                yield b"".join(map(get, words))
+                if stem not in ids and stem not in letters:
+                    have = known.get(stem.encode()) if stem != text else None
+                    if have is None:
+                        letters.add(stem)
+                    else:
+                        ids[stem] = have
+            if marks:
+                others.add(marks)
+            parts[word] = (stem, marks)
+        for encode, group in ((self._encode_letters, list(letters)), (self._encode, list(others))):
+            ids.update(zip(group, encode(group), strict=True))
+        known.update((word, ids[stem] + ids[marks] if marks else ids[stem]) for word, (stem, marks) in parts.items())
+
+    def forget(self, words: set[bytes]) -> None:
+        """Drop those of the `words` just learnt that came up for the first time,
+        and the words learnt last if there are too many."""
+        for word in words:
+            place = hash(word) % _SEEN
+            if not self.seen[place]:
+                self.seen[place] = 1
+                del self.known[word]
+        if len(self.known) > _KNOWN_WORDS:
+            for word in list(islice(self.known, _KNOWN_WORDS // 2, None)):
+                del self.known[word]
+            self.seen = bytearray(_SEEN)
+
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        split = [t.split() for t in texts]
+        new = set().union(*split).difference(self.known)
+        self.learn(new)
+        get = self.known.__getitem__
+        found = [b"".join(map(get, words)) for words in split]
+        self.forget(new)
+        return found
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = 2048, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -95,10 +141,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capa
     )
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = WordTokenizer.of(tokenizer_path)
         for part in parts:
             rows, found = [], []
-            for i, ids in enumerate(tokenizer.ids([t or b"" for t in part["text"].to_pylist()])):
+            some = (part["text"].slice(at, _TEXTS).to_pylist() for at in range(0, len(part), _TEXTS))
+            for i, ids in enumerate(chain.from_iterable(tokenizer.ids([t or b"" for t in texts]) for texts in some)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]

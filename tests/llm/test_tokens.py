@@ -33,3 +33,11 @@ def test_pieces_equal_whole_text_encoding(spark):
     got = packing.tokenized_pieces(spark.createDataFrame(rows, "doc_id bigint, text string"), path, capacity=2048)
     assert os.path.exists(path)
     assert sorted(map(tuple, got.collect())) == brute_force(Tokenizer.from_file(path), rows, 2048)
+
+
+def test_words_that_come_up_once_are_not_kept():
+    tokenizer = packing.WordTokenizer(jobs.tokenizer_path())
+    texts = [f"Été été, word{'abcdefghij'[i % 10] * (i // 10 + 1)} again!".encode() for i in range(100)]
+    whole = [np.array(tokenizer.tokenizer.encode(t.decode(), add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [ids for t in texts for ids in tokenizer.ids([t])] == whole
+    assert set(tokenizer.known) == {"Été".encode(), "été,".encode(), b"again!"}

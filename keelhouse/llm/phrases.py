@@ -13,7 +13,7 @@ divided by how suffixes begin (vertical partitioning):
 3. Each group sorts its suffixes, which lays out its subtree, and reads the count
    of every phrase from the totals of the leaves below it.
 
-The tasks know frequent words and prefixes from bit maps of fixed size.  A bit
+The tasks know frequent words and prefixes from bit maps of limited size.  A bit
 that several share lets some rare suffixes pass, which costs time but changes no
 count.  Words are told apart by 64-bit codes until the end.
 """
@@ -34,7 +34,8 @@ from keelhouse.llm.words import mix, word_hashes
 from keelhouse.storage import stored
 
 GROUP_ROWS = 1_000_000  # different suffixes that one task sorts
-BITS = 1 << 27  # size of a bit map
+BITS = 1 << 27  # largest size of a bit map
+_ROWS = 200_000  # rows that a task hands on at once
 _SLICE = 4 << 20  # bytes of text that are cut into words at once
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 _END = b"\xff"  # stands for the end of a piece; no UTF-8 text holds this byte
@@ -84,10 +85,12 @@ def _coded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bit_map(codes: DataFrame) -> np.ndarray:
-    """A bit map of the 64-bit values in the first column, `BITS` long."""
-    place = F.pmod(F.col(codes.columns[0]), F.lit(BITS)) + 1
+    """A bit map of the 64-bit values in the first column.  Every task holds it, so
+    it has no more bits than keep nearly all values apart, and at most `BITS`."""
+    size = min(BITS, max(1 << 15, 1 << (32 * codes.count()).bit_length()))
+    place = F.pmod(F.col(codes.columns[0]), F.lit(size)) + 1
     chunks = codes.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(BITS // 8, np.uint8)
+    out = np.zeros(size // 8, np.uint8)
     for row in chunks.collect():
         bits = np.frombuffer(row["bits"], np.uint8)
         start = (row["chunk"] - 1) * len(bits)
@@ -96,7 +99,7 @@ def _bit_map(codes: DataFrame) -> np.ndarray:
 
 
 def _in_map(bit_map: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = values & np.uint64(BITS - 1)
+    place = values & np.uint64(8 * len(bit_map) - 1)
     return (bit_map[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -119,39 +122,55 @@ def _prefix_counts(frequent: np.ndarray):
         for part in parts:
             found = [pairs[able] for lang, texts in _by_language(part) for _, pairs, able in [_pairs(texts, lang, frequent)]]
             values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["prefix", "f"])
+            for at in range(0, len(values), _ROWS):
+                some = slice(at, at + _ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), pa.array(counts[some])], names=["prefix", "f"])
 
     return count
 
 
 def _suffixes(frequent: np.ndarray, prefixes: np.ndarray, large: np.ndarray, max_words: int):
     """The different suffixes of a batch, cut off at `max_words` words and before
-    the first rare prefix, with their prefix and number."""
+    the first rare prefix, with their prefix and number.
 
-    def windows(lang: str, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    Until the repeats are found, a suffix is only its key, place and length; its
+    words are looked up for a limited number of suffixes at a time.
+    """
+
+    def windows(lang: str, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         codes, pairs, able = _pairs(texts, lang, frequent)
         go_on = np.append(able & _in_map(prefixes, pairs), np.zeros(max_words, bool))
         starts = np.flatnonzero(go_on)
-        words = np.zeros((max_words, len(starts)), np.uint64)
-        words[0] = codes[starts]
-        inside, key = np.ones(len(starts), bool), words[0]
+        key, inside, lengths = codes[starts], np.ones(len(starts), bool), np.ones(len(starts), np.uint8)
         for k in range(1, max_words):
             inside = inside & go_on[starts + k - 1]
-            words[k, inside] = codes[starts[inside] + k]
-            key = _joined(key, words[k])
-        return key, words
+            word = np.zeros(len(starts), np.uint64)
+            word[inside] = codes[starts[inside] + k]
+            key = _joined(key, word)
+            lengths += inside
+        return key, starts, lengths, codes
 
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        depth = np.arange(max_words)[:, None]
         for part in parts:
-            found = [windows(lang, texts) for lang, texts in _by_language(part)]
-            key = np.concatenate([np.empty(0, np.uint64), *(k for k, _ in found)])
-            words = np.concatenate([np.empty((max_words, 0), np.uint64), *(w for _, w in found)], axis=1)
+            found, before = [], 0
+            for lang, texts in _by_language(part):
+                key, starts, lengths, codes = windows(lang, texts)
+                found.append((key, starts + before, lengths, codes))
+                before += len(codes)
+            if not found:
+                continue
+            key, starts, lengths, codes = (np.concatenate(c) for c in zip(*found, strict=True))
+            del found
             key, first, counts = np.unique(key, return_index=True, return_counts=True)
-            words = words[:, first]
-            prefix = _joined(words[0], words[1])
-            prefix = np.where(_in_map(large, prefix), key, prefix)
-            columns = [pa.array(prefix.view(np.int64)), *(pa.array(w.view(np.int64)) for w in words), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["prefix", *(f"w{k}" for k in range(max_words)), "f"])
+            for at in range(0, len(key), _ROWS):
+                some = first[at : at + _ROWS]
+                places = np.minimum(starts[some] + depth, len(codes) - 1)
+                words = np.where(depth < lengths[some], codes[places], np.uint64(0))
+                prefix = _joined(words[0], words[1])
+                prefix = np.where(_in_map(large, prefix), key[at : at + _ROWS], prefix)
+                columns = [pa.array(prefix.view(np.int64)), *(pa.array(w.view(np.int64)) for w in words), pa.array(counts[at : at + _ROWS])]
+                yield pa.RecordBatch.from_arrays(columns, names=["prefix", *(f"w{k}" for k in range(max_words)), "f"])
 
     return find
 
@@ -164,20 +183,24 @@ def _subtrees(large: np.ndarray, max_words: int, least: int):
         if not sum(map(len, parts)):
             return
         suffixes = pa.Table.from_batches(parts)
-        words = np.stack([suffixes[f"w{k}"].to_numpy() for k in range(max_words)])
+        words = [suffixes[f"w{k}"].to_numpy() for k in range(max_words)]
         order = np.lexsort(words[::-1])
-        words, leaves = words[:, order], suffixes["f"].to_numpy()[order]
+        leaves = suffixes["f"].to_numpy()[order]
+        del suffixes
+        parts.clear()
         new = np.zeros(len(order), bool)
         new[0] = True
         for depth in range(1, max_words + 1):
-            new[1:] |= words[depth - 1, 1:] != words[depth - 1, :-1]
+            last = words[depth - 1][order]
+            new[1:] |= last[1:] != last[:-1]
             if depth == 1:
                 continue
             starts = np.flatnonzero(new)
-            totals, nodes = np.add.reduceat(leaves, starts), words[:depth, starts]
-            in_part = _in_map(large, _joined(*nodes[:2].view(np.uint64)))
-            keep = (nodes[-1] != 0) & ((totals >= least) | in_part)
-            phrases = pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * depth), pa.array(nodes[:, keep].T.ravel()))
+            totals, first = np.add.reduceat(leaves, starts), order[starts]
+            in_part = _in_map(large, _joined(*(w[first].view(np.uint64) for w in words[:2])))
+            keep = (last[starts] != 0) & ((totals >= least) | in_part)
+            nodes = np.stack([w[first[keep]] for w in words[:depth]], axis=1)
+            phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * depth), pa.array(nodes.ravel()))
             yield pa.RecordBatch.from_arrays([phrases, pa.array(totals[keep])], names=["words", "f"])
 
     return read

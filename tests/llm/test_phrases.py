@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from keelhouse.llm import phrases
@@ -63,3 +66,25 @@ def test_scores_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).isEmpty()
+
+
+def test_long_batches_take_little_memory():
+    draw = random.Random(5)  # made-up words, nearly all suffixes differ
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(2000)).encode() for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    every, none = np.full(4096, 255, np.uint8), np.zeros(4096, np.uint8)
+    find, rows = phrases._suffixes(every, every, none, 5), 0
+    list(find(iter([batch])))  # fills the tables that word hashes keep
+    tracemalloc.start()
+    for part in find(iter([batch])):
+        assert len(part) <= 200_000
+        rows += len(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 990_000 < rows < 1_000_000
+    assert peak < 110 * rows
+
+
+def test_bit_map_size_follows_its_values(spark):
+    assert len(phrases._bit_map(spark.range(5))) == 4096
+    assert len(phrases._bit_map(spark.range(100_000))) == 1 << 19
